@@ -23,11 +23,17 @@ def canonical_text(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", value).strip().lower()
 
 
-@F.pandas_udf(T.StringType())
-def _canonical_batch(values: pd.Series) -> pd.Series:
-    return values.map(canonical_text, na_action="ignore")
+def _canonical_batch_udf():
+    # Built in a closure so the function is shipped to Python workers by value
+    # and they need nothing beyond the standard library and pandas.
+    def canonical_batch(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return values.map(lambda v: ud.normalize("NFC", v).strip().lower(), na_action="ignore")
+
+    return F.pandas_udf(canonical_batch, T.StringType())
 
 
 def canonical_label(col: Column | str) -> Column:
     """Column of canonical spellings (see :func:`canonical_text`)."""
-    return _canonical_batch(F.col(col) if isinstance(col, str) else col)
+    return _canonical_batch_udf()(F.col(col) if isinstance(col, str) else col)
