@@ -42,7 +42,9 @@ def _purchase_day() -> str:
     ]
     cases = " ".join(f"WHEN '{name}' THEN {num}" for name, num in names)
     month = f"(CASE lower(trim(Month, {_BLANKS})) {cases} END)"
-    return f"(CASE WHEN Year BETWEEN 1 AND 9999 THEN try(make_date(Year, {month}, Day)) END)"
+    first = f"make_date(Year, {month}, 1)"
+    valid = f"Year BETWEEN 1 AND 9999 AND {month} IS NOT NULL AND Day BETWEEN 1 AND day(last_day({first}))"
+    return f"(CASE WHEN {valid} THEN make_date(Year, {month}, Day) END)"
 
 
 def _pct(n: str, d: str) -> str:
