@@ -110,6 +110,28 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("Copies")).where(F.col("Copies") >= 2)
 
 
+def value_profiles(df: DataFrame, profiles: dict[str, Sequence[str]]) -> DataFrame:
+    """Distinct values of several column sets in one pass, with ``profile`` naming the set of each row.
+
+    One scan feeds all sets through grouping sets; ``grouping_id`` tells a
+    NULL value from a column that is not part of the row's set.  The columns
+    of other sets are NULL on a row.
+    """
+    columns = list(dict.fromkeys(c for cols in profiles.values() for c in cols))
+    n = len(columns)
+
+    def gid(cols: Sequence[str]) -> int:
+        return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in cols)
+
+    grouped = df.groupingSets([list(cols) for cols in profiles.values()], *columns).agg(
+        F.grouping_id().alias("__gid")
+    )
+    name = F.lit(None).cast("string")
+    for profile, cols in profiles.items():
+        name = F.when(F.col("__gid") == gid(cols), F.lit(profile)).otherwise(name)
+    return grouped.withColumn("profile", name).drop("__gid")
+
+
 def distinct_values(df: DataFrame, columns: Sequence[str], order_by: Sequence[Column] | None = None) -> DataFrame:
     """Distinct values (or value combinations) of ``columns``, NULL counting as a value, compared exactly."""
     out = df.select(*columns).distinct()

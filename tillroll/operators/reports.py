@@ -134,27 +134,32 @@ def sub_category_margin(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- margins
 
 
+def _product_margins(clean: DataFrame, by: list[str], pick) -> DataFrame:
+    """Each product's highest (``F.max``) or lowest (``F.min``) unit margin, NULL only if all are NULL.
+
+    Aggregating per product first leaves the ranking a few hundred rows and
+    computes the margin once per line.
+    """
+    return clean.groupBy(*by, "Product").agg(pick("Unit_Profit_Percentuage").alias("Unit_Profit_Percentuage"))
+
+
 def top_margin_product(clean: DataFrame) -> DataFrame:
     """The product with the highest unit margin; a NULL margin ranks lowest, ties go to the smaller name."""
     return top_n(
-        clean.select("Product", "Unit_Profit_Percentuage"),
+        _product_margins(clean, [], F.max),
         [F.desc_nulls_last("Unit_Profit_Percentuage"), F.asc_nulls_first("Product")],
     )
 
 
 def lowest_margin_product(clean: DataFrame) -> DataFrame:
     """The product with the lowest non-NULL unit margin; ties go to the smaller name."""
-    rows = clean.select("Product", "Unit_Profit_Percentuage").where(F.col("Unit_Profit_Percentuage").isNotNull())
-    return top_n(rows, [F.asc("Unit_Profit_Percentuage"), F.asc_nulls_first("Product")])
+    margins = _product_margins(clean, [], F.min).where(F.col("Unit_Profit_Percentuage").isNotNull())
+    return top_n(margins, [F.asc("Unit_Profit_Percentuage"), F.asc_nulls_first("Product")])
 
 
 def top_margin_product_per_category(clean: DataFrame) -> DataFrame:
     """Per product category, the product with the highest non-NULL unit margin."""
-    best = (
-        clean.where(F.col("Unit_Profit_Percentuage").isNotNull())
-        .groupBy("Product_Category", "Product")
-        .agg(F.max("Unit_Profit_Percentuage").alias("Unit_Profit_Percentuage"))
-    )
+    best = _product_margins(clean, ["Product_Category"], F.max).where(F.col("Unit_Profit_Percentuage").isNotNull())
     return top_n(
         best, [F.desc("Unit_Profit_Percentuage"), F.asc_nulls_first("Product")], per=["Product_Category"]
     ).select("Product_Category", "Product", "Unit_Profit_Percentuage")

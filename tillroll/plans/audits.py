@@ -35,18 +35,23 @@ def totals_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_quality_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flag failing raw lines and profile the label columns; returns the written flagged rows.
 
-    Writes ``flagged`` (the failing lines with their issues) and one folder
-    per distinct-value profile below ``out_dir``.  The clean table is not
+    Writes ``flagged`` (the failing lines with their issues) and ``profiles``
+    (the distinct values of each profiled column set, partitioned by profile
+    name, all from one scan) below ``out_dir``.  The clean table is not
     filtered by the audit.
     """
     out = out_dir or job_folder(spark, "sales_quality_audit", data_dir)
     raw = raw_sales(spark, data_dir)
     write_table(q.quality_issues(raw), f"{out}/flagged")
-    for name, columns in PROFILES.items():
-        write_table(q.distinct_values(raw, columns), f"{out}/profiles/{name}")
+    write_table(q.value_profiles(raw, PROFILES), f"{out}/profiles", partition_by=["profile"])
     return read_written(spark, f"{out}/flagged", [*RAW_COLUMNS, "issues"])
 
 
+def read_profile(spark: SparkSession, audit_dir: str, name: str) -> DataFrame:
+    """One distinct-value profile written by :func:`sales_quality_audit`."""
+    return spark.read.parquet(f"{audit_dir}/profiles").where(F.col("profile") == name).select(*PROFILES[name])
+
+
 def date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines whose stored timestamp is on another day than the rebuilt date."""
     return q.date_mismatches(raw_sales(spark, data_dir))

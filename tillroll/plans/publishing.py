@@ -56,12 +56,14 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
 def annual_sales_report_published(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The annual sales report, registered as a view and written as a report file; returns the view."""
     out = out_dir or job_folder(spark, "annual_sales_report", data_dir)
-    write_reports(clean(spark, data_dir), age_bands(spark, data_dir), out)
+    r.annual_sales_report(clean(spark, data_dir), age_bands(spark, data_dir)).createOrReplaceTempView(SALES_VIEW)
+    write_report(spark.table(SALES_VIEW), f"{out}/annual_sales_report", order_by=["Year"])
     return spark.table(SALES_VIEW)
 
 
 def annual_profit_report_published(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The annual profit report, registered as a view and written as a report file; returns the view."""
     out = out_dir or job_folder(spark, "annual_profit_report", data_dir)
-    write_reports(clean(spark, data_dir), age_bands(spark, data_dir), out)
+    r.annual_profit_report(clean(spark, data_dir), age_bands(spark, data_dir)).createOrReplaceTempView(PROFIT_VIEW)
+    write_report(spark.table(PROFIT_VIEW), f"{out}/annual_profit_report", order_by=["Year"])
     return spark.table(PROFIT_VIEW)
