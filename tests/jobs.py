@@ -7,6 +7,12 @@ from tillroll.plans import audits, cleaning, estimates, extracts, publishing, re
 JOBS = {
     "sales_scan": cleaning.sales_scan,
     "strip_time": cleaning.strip_time,
+    "purchase_day": cleaning.purchase_day,
+    "month_number": cleaning.month_number,
+    "line_totals": cleaning.line_totals,
+    "drop_superseded": cleaning.drop_superseded_columns,
+    "unit_margin": cleaning.unit_margin,
+    "unit_profit": cleaning.unit_profit,
     "clean_sales": cleaning.clean_sales_table,
     "unit_margin_label": cleaning.unit_margin_label,
     "product_rows": cleaning.product_rows,
@@ -17,6 +23,8 @@ JOBS = {
     "annual_sales_report": publishing.annual_sales_report_published,
     "annual_profit_report": publishing.annual_profit_report_published,
     "report_csv_roundtrip": publishing.report_csv_roundtrip,
+    "report_views": publishing.report_views,
+    "report_csv_export": publishing.report_csv_export,
     "clean_sales_stream": streams.clean_sales_stream,
     "annual_totals_stream": streams.annual_totals_stream,
     "extract_ingest_stream": streams.extract_ingest_stream,

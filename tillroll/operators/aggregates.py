@@ -97,12 +97,6 @@ def top_n(
     return ranked.drop("__rank")
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], period: str, value: str, out: str) -> DataFrame:
-    """Add ``out``: ``value`` of the same ``keys`` in the latest earlier ``period`` present."""
-    w = Window.partitionBy(*keys).orderBy(period) if keys else Window.orderBy(period)
-    return df.withColumn(out, F.lag(value).over(w))
-
-
 def with_change_labels(
     df: DataFrame, keys: Sequence[str], period: str, labels: Mapping[str, str]
 ) -> DataFrame:
@@ -113,7 +107,12 @@ def with_change_labels(
     window runs over aggregated rows only.
     """
     w = Window.partitionBy(*keys).orderBy(period) if keys else Window.orderBy(period)
-    return df.withColumns({label: change_label(F.col(value), F.lag(value).over(w)) for value, label in labels.items()})
+    previous = {f"__prev_{value}": F.lag(value).over(w) for value in labels}
+    return (
+        df.withColumns(previous)
+        .withColumns({label: change_label(F.col(value), F.col(f"__prev_{value}")) for value, label in labels.items()})
+        .drop(*previous)
+    )
 
 
 def with_running_total(df: DataFrame, keys: Sequence[str], period: str, value: str, out: str) -> DataFrame:

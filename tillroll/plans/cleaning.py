@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import segment
-from tillroll.operators.cleaning import clean_sales, with_margin_label, with_purchase_date
+from tillroll.operators.cleaning import (
+    clean_sales,
+    drop_superseded,
+    with_line_totals,
+    with_margin_label,
+    with_month_number,
+    with_purchase_date,
+    with_purchase_day,
+    with_unit_margin,
+    with_unit_profit,
+)
 from tillroll.plans.tables import SALES_TABLE, clean, raw_sales, table_path
 from tillroll.schema import CLEAN_COLUMNS, RAW_COLUMNS
 from tillroll.session import job_folder
@@ -56,3 +66,37 @@ def product_rows(spark: SparkSession, data_dir: str, product: str = "Canyon Bott
 def loss_making_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines sold at a loss (``Total_Profit`` below 0)."""
     return clean(spark, data_dir).where(F.col("Total_Profit") < 0)
+
+
+def purchase_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw line's day, month name and year with the purchase date rebuilt from them."""
+    return with_purchase_day(raw_sales(spark, data_dir)).select("Day", "Month", "Year", "Purchase_Day")
+
+
+def month_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw line's rebuilt purchase date with ``Month`` replaced by its month number."""
+    rows = with_month_number(with_purchase_day(raw_sales(spark, data_dir)))
+    return rows.select("Day", "Month", "Year", "Purchase_Day")
+
+
+def line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw line's quantity and unit values with the recomputed cost, revenue and profit."""
+    rows = with_line_totals(raw_sales(spark, data_dir))
+    return rows.select("Order_Quantity", "Unit_Cost", "Unit_Price", "Total_Cost", "Total_Revenue", "Total_Profit")
+
+
+def drop_superseded_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines without the unreliable or superseded ``Date``, ``Profit``, ``Cost`` and ``Revenue``."""
+    return drop_superseded(raw_sales(spark, data_dir))
+
+
+def unit_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw line's product and unit values with the exact unit margin."""
+    return with_unit_margin(raw_sales(spark, data_dir)).select(
+        "Product", "Unit_Cost", "Unit_Price", "Unit_Profit_Percentuage"
+    )
+
+
+def unit_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw line's product and unit values with the unit profit truncated to an integer."""
+    return with_unit_profit(raw_sales(spark, data_dir)).select("Product", "Unit_Cost", "Unit_Price", "Unit_Profit")

@@ -53,17 +53,42 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_report(spark, sales_path, SALES_REPORT_SCHEMA).orderBy("Year")
 
 
+def _publish(spark: SparkSession, report: DataFrame, view: str, out: str, name: str) -> DataFrame:
+    """Compute a report once into a small table, then serve its view and its report file from that table.
+
+    The report is a few rows; storing it means the sales rows are aggregated
+    once, not once for the file and again for every read of the view.
+    """
+    table = f"{out}/{name}.parquet"
+    report.coalesce(1).write.mode("overwrite").parquet(table)
+    stored = spark.read.parquet(table).orderBy("Year")
+    stored.createOrReplaceTempView(view)
+    write_report(spark.table(view), f"{out}/{name}", order_by=["Year"])
+    return spark.table(view)
+
+
 def annual_sales_report_published(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The annual sales report, registered as a view and written as a report file; returns the view."""
     out = out_dir or job_folder(spark, "annual_sales_report", data_dir)
-    r.annual_sales_report(clean(spark, data_dir), age_bands(spark, data_dir)).createOrReplaceTempView(SALES_VIEW)
-    write_report(spark.table(SALES_VIEW), f"{out}/annual_sales_report", order_by=["Year"])
-    return spark.table(SALES_VIEW)
+    report = r.annual_sales_report(clean(spark, data_dir), age_bands(spark, data_dir))
+    return _publish(spark, report, SALES_VIEW, out, "annual_sales_report")
 
 
 def annual_profit_report_published(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The annual profit report, registered as a view and written as a report file; returns the view."""
     out = out_dir or job_folder(spark, "annual_profit_report", data_dir)
-    r.annual_profit_report(clean(spark, data_dir), age_bands(spark, data_dir)).createOrReplaceTempView(PROFIT_VIEW)
-    write_report(spark.table(PROFIT_VIEW), f"{out}/annual_profit_report", order_by=["Year"])
+    report = r.annual_profit_report(clean(spark, data_dir), age_bands(spark, data_dir))
+    return _publish(spark, report, PROFIT_VIEW, out, "annual_profit_report")
+
+
+def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register both annual reports as named views; returns the profit report read back by its name."""
+    register_reports(clean(spark, data_dir), age_bands(spark, data_dir))
     return spark.table(PROFIT_VIEW)
+
+
+def report_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write both annual reports as report files; returns the profit report read back from its file."""
+    out = out_dir or job_folder(spark, "report_csv_export", data_dir)
+    _, profit_path = write_reports(clean(spark, data_dir), age_bands(spark, data_dir), out)
+    return read_report(spark, profit_path, PROFIT_REPORT_SCHEMA).orderBy("Year")
