@@ -120,4 +120,4 @@ def loaded_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """All committed unreadable lines, or None before the first load."""
     rows = _committed(spark, out_dir, QUARANTINE)
-    return None if rows is None else rows.select("file_name", "line_no", "received_at", "line")
+    return None if rows is None else rows.select("file_name", "line_no", "received_at", "line", "reject_reason")
