@@ -57,3 +57,17 @@ def test_report_file_round_trip_keeps_nulls_and_labels(spark, scratch):
 def test_report_csv_roundtrip_equals_the_report(spark, small_dir, scratch):
     back = report_csv_roundtrip(spark, small_dir, scratch).collect()
     assert back == annual_sales_report(spark, small_dir).collect()
+
+
+def test_persisted_tables_are_replaced_on_rerun(spark, small_dir, scratch):
+    import os
+
+    from tillroll.plans.cleaning import clean_sales_table, sales_scan
+    from tillroll.plans.tables import raw_sales
+
+    n = raw_sales(spark, small_dir).count()
+    for _ in range(2):
+        assert sales_scan(spark, small_dir, f"{scratch}/raw").count() == n
+        assert clean_sales_table(spark, small_dir, f"{scratch}/clean").count() == n
+    years = sorted(p for p in os.listdir(f"{scratch}/clean") if p.startswith("Year="))
+    assert years and "Year=2011" in years
