@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tillroll.operators.cleaning import clean_sales
 from tillroll.operators.reports import annual_totals
 from tillroll.schema import CLEAN_COLUMNS
@@ -91,4 +89,3 @@ def test_daily_units_close_days_behind_the_watermark(spark, scratch):
     assert ("Norvale", dt.date(2014, 3, 10)) not in got
     # The late row for 2011 arrived after its day had closed and is left out.
     assert ("Norvale", dt.date(2011, 5, 3)) not in got
-    assert F  # the module is imported for column helpers in other tests
