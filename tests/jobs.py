@@ -20,6 +20,7 @@ JOBS = {
     "ingest_sales_extract": extracts.ingest_sales_extract,
     "extract_file_summary": extracts.extract_file_summary,
     "late_extract_lines": extracts.late_extract_lines,
+    "late_rows_by_month": extracts.late_rows_by_month,
     "annual_sales_report": publishing.annual_sales_report_published,
     "annual_profit_report": publishing.annual_profit_report_published,
     "report_csv_roundtrip": publishing.report_csv_roundtrip,
