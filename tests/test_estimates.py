@@ -79,3 +79,22 @@ def test_demand_forecast_covers_every_product_and_month(spark, small_dir):
     rows = out.collect()
     assert len(rows) == products * 12
     assert all(r["Forecast_Units"] >= 0 for r in rows)
+
+
+def test_demand_forecast_matches_numpy_fits(spark, small_dir):
+    rows = clean(spark, small_dir).where("Year IS NOT NULL AND Month IS NOT NULL")
+    units: dict = {}
+    for r in rows.groupBy("Product", "Year", "Month").sum("Order_Quantity").collect():
+        units[(r["Product"], r["Year"], r["Month"])] = r["sum(Order_Quantity)"] or 0
+    years: dict = {}
+    for product, year, _ in units:
+        years.setdefault(product, set()).add(year)
+    got = {(r["Product"], r["Month"]): r for r in estimates.product_demand_forecast(spark, small_dir).collect()}
+    for product, seen in years.items():
+        span = np.arange(min(seen), max(seen) + 1, dtype=float)
+        for month in range(1, 13):
+            y = np.array([units.get((product, int(x), month), 0) for x in span], float)
+            expected = np.polyval(np.polyfit(span, y, 1), span[-1] + 1) if len(span) > 1 else y[0]
+            row = got[(product, month)]
+            assert row["Forecast_Year"] == max(seen) + 1 and row["History_Years"] == len(span)
+            assert np.isclose(row["Forecast_Units"], max(expected, 0.0), rtol=1e-6, atol=1e-6)

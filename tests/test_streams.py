@@ -89,3 +89,26 @@ def test_daily_units_close_days_behind_the_watermark(spark, scratch):
     assert ("Norvale", dt.date(2014, 3, 10)) not in got
     # The late row for 2011 arrived after its day had closed and is left out.
     assert ("Norvale", dt.date(2011, 5, 3)) not in got
+
+
+def test_daily_units_closed_days_equal_batch_totals(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.dates import purchase_day
+
+    raw = spark.read.parquet(f"{small_dir}/sale_records.parquet")
+    landing = f"{scratch}/landing"
+    _land(raw, landing, "part-1")
+    s.start_daily_units(spark, f"{landing}/*", f"{scratch}/daily", f"{scratch}/ck", "3 days", available_now=True).awaitTermination()
+    got = {(r["Country"], r["Purchase_Day"]): r["Units"] for r in spark.read.parquet(f"{scratch}/daily").collect()}
+    days = raw.withColumn("d", purchase_day("Day", "Month", "Year")).where("d IS NOT NULL")
+    batch = {
+        (r["Country"], r["d"]): r["Units"]
+        for r in days.groupBy("Country", "d").agg(F.sum("Order_Quantity").alias("Units")).collect()
+    }
+    last = max(d for _, d in batch)
+    # One landing, so no row is late: every day at least three days before the
+    # latest one is closed with its full batch total, and no open day is written.
+    assert got == {k: v for k, v in batch.items() if k in got}
+    assert {k for k in batch if k[1] < last - dt.timedelta(days=3)} <= set(got)
+    assert all(d < last - dt.timedelta(days=2) for _, d in got)

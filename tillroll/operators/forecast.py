@@ -57,8 +57,19 @@ def monthly_demand_forecast(clean: DataFrame) -> DataFrame:
         "Last_Year",
         F.explode(F.sequence("First_Year", "Last_Year")).alias("Year"),
     ).withColumn("Month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-    history = grid.join(monthly, ["Product", "Year", "Month"], "left").withColumn(
-        "Units", F.coalesce(F.col("Units"), F.lit(0)).cast("double")
+    # NULL-safe on Product: sales without a product name form their own series.
+    g, m = grid.alias("g"), monthly.alias("m")
+    on = (
+        F.col("g.Product").eqNullSafe(F.col("m.Product"))
+        & (F.col("g.Year") == F.col("m.Year"))
+        & (F.col("g.Month") == F.col("m.Month"))
+    )
+    history = g.join(m, on, "left").select(
+        "g.Product",
+        "g.Last_Year",
+        "g.Year",
+        "g.Month",
+        F.coalesce(F.col("m.Units"), F.lit(0)).cast("double").alias("Units"),
     )
     fit = history.groupBy("Product", "Month").agg(
         F.regr_slope("Units", F.col("Year").cast("double")).alias("Slope"),
