@@ -1,9 +1,13 @@
--- Data lines of extract_lines, each landed row once, with typed fields and a readable flag.
+-- Data lines of extract_lines, each landed row once, with the field count n, the
+-- 19th field last_part, the non-empty field texts v0-v17, typed fields and a readable flag.
 SELECT
     file_name,
     line_no,
     received_at,
     line,
+    n,
+    last_part,
+    v0, v1, v2, v3, v4, v5, v6, v7, v8, v9, v10, v11, v12, v13, v14, v15, v16, v17,
     Date, Day, Month, Year, Customer_Age, Age_Group, Customer_Gender, Country, State, Product_Category, Sub_Category, Product, Order_Quantity, Unit_Cost, Unit_Price, Profit, Cost, Revenue,
     coalesce((n = 18 OR (n = 19 AND last_part = ''))
         AND (v0 IS NULL OR Date IS NOT NULL)
