@@ -37,3 +37,15 @@ def test_label_profile_runs_python_only_after_aggregating(spark, small_dir):
     assert python_at != -1
     # Below the Python step (later in the tree string) the rows are already aggregated.
     assert "HashAggregate" in plan[python_at:]
+
+
+def test_late_rows_by_month_parses_in_the_scan_stage_and_combines_before_the_shuffle(spark, small_dir):
+    from tillroll.plans import extracts
+
+    plan = _plan(extracts.late_rows_by_month(spark, small_dir))
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert "partial_count" in plan and "partial_sum" in plan
+    # The extract lines are read twice (the lines, and the earliest delivery
+    # per file); the second read takes only the file name and delivery time.
+    assert plan.count("extract_lines.parquet") == 2
+    assert "ReadSchema: struct<file_name:string,received_at:timestamp>" in plan
