@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.plans import estimates
@@ -81,15 +82,17 @@ def test_demand_forecast_covers_every_product_and_month(spark, small_dir):
     assert all(r["Forecast_Units"] >= 0 for r in rows)
 
 
-def test_demand_forecast_matches_numpy_fits(spark, small_dir):
-    rows = clean(spark, small_dir).where("Year IS NOT NULL AND Month IS NOT NULL")
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_demand_forecast_matches_numpy_fits(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    rows = clean(spark, data_dir).where("Year IS NOT NULL AND Month IS NOT NULL")
     units: dict = {}
     for r in rows.groupBy("Product", "Year", "Month").sum("Order_Quantity").collect():
         units[(r["Product"], r["Year"], r["Month"])] = r["sum(Order_Quantity)"] or 0
     years: dict = {}
     for product, year, _ in units:
         years.setdefault(product, set()).add(year)
-    got = {(r["Product"], r["Month"]): r for r in estimates.product_demand_forecast(spark, small_dir).collect()}
+    got = {(r["Product"], r["Month"]): r for r in estimates.product_demand_forecast(spark, data_dir).collect()}
     for product, seen in years.items():
         span = np.arange(min(seen), max(seen) + 1, dtype=float)
         for month in range(1, 13):
