@@ -49,27 +49,32 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.lower(F.regexp_replace(F.btrim(line, F.lit(SPACES)), GAP, " ")))
 
 
+def _row_key(id_column: str, text_column: str, host_column: str) -> Column:
+    return F.xxhash64(id_column, text_column, host_column)
+
+
 def text_statistics(docs: DataFrame, id_column: str, text_column: str, host_column: str) -> DataFrame:
     """One row per document: the id, the host and statistics of the whole text.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words`` (words in
     three-word windows that occur twice or more), ``text_key`` (hash of the
-    text) and ``lines`` (key and words of each distinct line with a word).
-    Null text counts as empty.
+    text), ``row_key`` (hash of id, text and host) and ``lines`` (key and words of
+    each distinct line with a word). Null text counts as empty.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     split = docs.select(
         F.col(id_column),
         F.col(host_column).alias("host"),
         F.xxhash64(text).alias("text_key"),
+        _row_key(id_column, text_column, host_column).alias("row_key"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
         F.filter(_lines(text), lambda line: F.btrim(line, F.lit(SPACES)) != "").alias("_lines"),
         words(text).alias("_words"),
     )
     n = F.size("_words")
     hashed = split.select(
-        id_column, "host", "text_key", "n_symbols",
+        id_column, "host", "text_key", "row_key", "n_symbols",
         n.cast("bigint").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
@@ -138,17 +143,22 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), id_column: str = "doc
           host_column: str = "source") -> DataFrame:
     """The verdict on each document, with its statistics and the frequent lines it holds.
 
-    Returns one row per input row: the id, the statistics, ``base_failed`` (too
-    short or too repetitive), ``frequent`` (keys of its frequent lines, null if
-    none) and ``kept``. Ids must be unique; a null host is a host of its own.
+    Returns one row per input row: the id, the statistics, ``row_key``,
+    ``base_failed`` (too short or too repetitive), ``frequent`` (keys of its
+    frequent lines, null if none) and ``kept``. Documents without a host share one.
     """
     measured = stored(text_statistics(docs, id_column, text_column, host_column), "statistics")
     frequent = frequent_lines(measured, rules).withColumnRenamed("host", "_host")
-    held = measured.select(id_column, "host", F.explode("lines").alias("line"))
+    held = measured.select("row_key", "host", F.explode("lines").alias("line"))
     lost = (
         held.join(frequent, (F.col("line.key") == F.col("key")) & F.col("host").eqNullSafe(F.col("_host")))
-        .groupBy(F.col(id_column).alias("_id"))
-        .agg(F.collect_set("key").alias("frequent"), F.sum("line.words").alias("_lost"))
+        .groupBy(F.col("row_key").alias("_key"))
+        .agg(F.collect_set("line").alias("_lines"))  # of one document
+        .select(
+            "_key",
+            F.col("_lines.key").alias("frequent"),
+            F.aggregate("_lines", F.lit(0).cast("bigint"), lambda total, line: total + line["words"]).alias("_lost"),
+        )
     )
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -156,20 +166,22 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), id_column: str = "doc
     depleted = 100 * F.coalesce("_lost", F.lit(0)) > rules.max_lost_percent * F.col("n_words")
     return (
         measured.drop("lines", "text_key")
-        .join(lost, F.col(id_column) == F.col("_id"), "left")
+        .join(lost, F.col("row_key") == F.col("_key"), "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~depleted)
-        .drop("_id", "_lost", "host")
+        .drop("_key", "_lost", "host")
     )
 
 
 def cleaned(docs: DataFrame, rules: LineRules = LineRules(), id_column: str = "doc_id", text_column: str = "text",
             host_column: str = "source") -> DataFrame:
     """The kept documents with all their columns, their frequent lines removed from the text."""
-    verdicts = judge(docs, rules, id_column, text_column, host_column).where("kept")
-    verdicts = verdicts.select(F.col(id_column).alias("_id"), "frequent")
-    rest = F.array_join(
-        F.filter(_lines(F.col(text_column)), lambda line: ~F.array_contains("frequent", _line_key(line))), "\n"
+    kept = judge(docs, rules, id_column, text_column, host_column).where("kept")
+    kept = kept.select(F.col("row_key").alias("_kept"), "frequent").dropDuplicates(["_kept"])
+    rows = docs.select(_row_key(id_column, text_column, host_column).alias("_key"), F.struct("*").alias("_doc"))
+    text = F.col("_doc")[text_column]
+    rest = F.array_join(F.filter(_lines(text), lambda line: ~F.array_contains("frequent", _line_key(line))), "\n")
+    text = F.when(F.col("frequent").isNull(), text).otherwise(rest)
+    return rows.join(kept, F.col("_key") == F.col("_kept")).select(
+        *(text.alias(name) if name == text_column else F.col("_doc")[name].alias(name) for name in docs.columns)
     )
-    text = F.when(F.col("frequent").isNull(), F.col(text_column)).otherwise(rest)
-    return docs.join(verdicts, F.col(id_column) == F.col("_id")).withColumn(text_column, text).drop("_id", "frequent")

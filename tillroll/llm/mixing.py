@@ -76,25 +76,17 @@ def thresholds(sized: DataFrame, plan: DataFrame) -> DataFrame:
     return plan.join(edge, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
 
 
-def mix(docs: DataFrame, weights: DataFrame, size: Column, id_column: str = "doc_id",
-        source_column: str = "source", max_passes: int = 3) -> DataFrame:
-    """How many copies of each document a mix by source weight takes.
-
-    ``weights`` has (source, weight), one row per source, null allowed.
-    Returns one row per input row: the id, ``source``, ``size``,
-    ``source_size``, ``target`` and ``copies`` (0 to ``max_passes``). Rows of
-    equal id are taken together. An empty table gives an empty result; a
-    source without weight is left out of the mix with a target of 0.
-    """
-    sized = stored(
-        docs.select(
-            F.col(id_column),
-            F.col(source_column).alias("source"),
-            size.cast("bigint").alias("size"),
-            F.xxhash64(id_column).bitwiseAND(F.lit((1 << KEY_BITS) - 1)).alias("key"),
-        ),
-        "sized",
+def _keyed(docs: DataFrame, size: Column, id_column: str, source_column: str) -> DataFrame:
+    return docs.select(
+        F.col(source_column).alias("source"),
+        size.cast("bigint").alias("size"),
+        F.xxhash64(id_column).bitwiseAND(F.lit((1 << KEY_BITS) - 1)).alias("key"),
+        F.struct("*").alias("_doc"),
     )
+
+
+def _with_copies(keyed: DataFrame, sized: DataFrame, weights: DataFrame, max_passes: int) -> DataFrame:
+    """Adds ``source_size``, ``target`` and ``copies`` to rows (source, size, key); ``sized`` has the same rows stored."""
     given = weights.select(F.col("source").alias("_given"), "weight")
     sources = (
         sized.groupBy("source")
@@ -104,20 +96,40 @@ def mix(docs: DataFrame, weights: DataFrame, size: Column, id_column: str = "doc
     )
     weighted = targets(sources.where("weight > 0"), max_passes)
     plan = stored(thresholds(sized, weighted), "mix").withColumnRenamed("source", "_source")
-    copies = F.col("passes") + (F.col("key") < F.col("below")).cast("bigint")
-    return (
-        sized.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
-        .select(
-            id_column,
-            "source",
-            "size",
-            F.coalesce("source_size", F.lit(0)).alias("source_size"),
-            F.coalesce("target", F.lit(0.0)).alias("target"),
-            F.coalesce(F.least(copies, F.lit(max_passes)), F.lit(0)).cast("bigint").alias("copies"),
-        )
+    copies = F.least(F.col("passes") + (F.col("key") < F.col("below")).cast("bigint"), F.lit(max_passes))
+    return keyed.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left").withColumns({
+        "source_size": F.coalesce("source_size", F.lit(0)),
+        "target": F.coalesce("target", F.lit(0.0)),
+        "copies": F.coalesce(copies, F.lit(0)).cast("bigint"),
+    })
+
+
+def mix(docs: DataFrame, weights: DataFrame, size: Column, id_column: str = "doc_id",
+        source_column: str = "source", max_passes: int = 3) -> DataFrame:
+    """How many copies of each document a mix by source weight takes.
+
+    ``weights`` has (source, weight), one row per source, null allowed.
+    Returns one row per input row: the id, ``source``, ``size``,
+    ``source_size``, ``target`` and ``copies`` (0 to ``max_passes``). Rows of
+    equal id are taken together. An empty table gives an empty result; a
+    source without weight is left out of the mix with a target of 0.
+    """
+    keyed = _keyed(docs, size, id_column, source_column)
+    sized = stored(keyed.select(F.col("_doc")[id_column].alias("id"), "source", "size", "key"), "sized")
+    return _with_copies(sized, sized, weights, max_passes).select(
+        F.col("id").alias(id_column), "source", "size", "source_size", "target", "copies"
     )
 
 
+def mixed(docs: DataFrame, weights: DataFrame, size: Column, id_column: str = "doc_id",
+          source_column: str = "source", max_passes: int = 3) -> DataFrame:
+    """The mix itself: every row of ``docs`` with all its columns, as often as ``mix`` takes it."""
+    keyed = _keyed(docs, size, id_column, source_column)
+    sized = stored(keyed.select("source", "size", "key"), "sized")
+    taken = _with_copies(keyed, sized, weights, max_passes).where("copies > 0")
+    return taken.select("_doc", F.explode(F.sequence(F.lit(1), "copies"))).select("_doc.*")
+
+
 def cycled_weights(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), source_column: str = "source") -> DataFrame:
     """(source, weight) for the sources in code-point order, null last, taking the weights in turn."""
     order = Window.orderBy(F.col("source").asc_nulls_last())

@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import line_quality, mixing, repeated_passages, sharding, similar_documents
+from tillroll.llm import (
+    decontamination,
+    line_quality,
+    main_text,
+    mixing,
+    repeated_passages,
+    sharding,
+    similar_documents,
+    token_counts,
+    web_archives,
+)
 from tillroll.llm.words import word_count
 
 SHARDS = 8
@@ -26,10 +38,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents in eight contiguous shards of near equal bytes."""
     text = F.coalesce("text", F.lit(""))
-    placed = sharding.assign_shards(
-        _table(spark, data_dir, "documents"), SHARDS, F.octet_length(text) + 1, keep={"text_crc32": F.crc32(text)}
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32")
     )
-    return placed.select(
+    return sharding.sharded(docs, SHARDS, F.col("size")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
@@ -52,3 +64,26 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies of each document: 85% of the four-word shingles in common."""
     groups = similar_documents.similar_groups(_table(spark, data_dir, "documents"), words=4, percent=85)
     return groups.select("doc_id", "n_shingles", F.col("component").alias("component_id"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pieces of each document, by a vocabulary file in the folder that TOKENIZER_DIR names."""
+    pieces = token_counts.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return token_counts.count_tokens(spark, _table(spark, data_dir, "documents"), pieces)
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record as read back from the web archives that hold the pages."""
+    records = web_archives.packed_and_read(_table(spark, data_dir, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = main_text.extract_main_text(_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a passage of a benchmark item, with the item and where its words stand."""
+    return decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

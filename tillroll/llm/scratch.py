@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import shared_root
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder's address below ``spark.checkpoint.dir``."""
+    return f"{shared_root(spark)}/tillroll/corpus/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet below ``spark.checkpoint.dir`` and read back.
 
@@ -16,7 +21,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     without computing ``df`` again. Each call takes a new folder, which is
     cleared with the rest of the checkpoint folder.
     """
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/tillroll/corpus/{name}-{uuid.uuid4().hex}"
+    path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -59,8 +59,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
 
     Returns one row per input row: the id, ``n_shingles`` and ``component``, the
     smallest id that the document reaches over links. A document without words
-    is linked with nothing. ASCII letters count in lower case. Ids must be
-    unique.
+    is linked with nothing. ASCII letters count in lower case. Rows of equal id
+    are one document with several texts. Rows without an id are linked only
+    with documents of the same set.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
 
@@ -88,7 +89,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     )
     # Documents with the same set are one from here on.
     first = indexed.where("shingles is not null").groupBy("name").agg(F.min(id_column).alias("set"))
-    sets = indexed.join(first, F.col(id_column) == F.col("set"), "left_semi").withColumnRenamed(id_column, "set")
+    named = first.withColumnRenamed("name", "_name")
+    sets = indexed.join(named, (F.col(id_column) == F.col("set")) & (F.col("name") == F.col("_name")), "left_semi")
+    sets = sets.withColumnRenamed(id_column, "set")
     places = sets.select("set", "n", "alone", F.posexplode("lists").alias("at", "shingle"))
     places = places.withColumn("at", F.col("at") + F.col("alone"))
 
@@ -141,3 +144,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     return indexed.select(id_column, F.col("n").alias("n_shingles"), "name").join(
         named, F.col("name") == F.col("_name"), "left"
     ).select(id_column, "n_shingles", F.coalesce("component", F.col(id_column)).alias("component"))
+
+
+def representatives(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
+                    text_column: str = "text") -> DataFrame:
+    """One document of each group of similar ones, that with the smallest id, with all its columns.
+
+    Of rows with equal id one stays. Rows without an id cannot be told apart and all stay.
+    """
+    groups = similar_groups(docs, words, percent, id_column, text_column)
+    first = groups.where(F.col(id_column) == F.col("component")).select(F.col(id_column).alias("_first"))
+    rows = docs.select(F.col(id_column).alias("_id"), F.struct("*").alias("_doc"))
+    kept = rows.join(first, F.col("_id") == F.col("_first"), "left_semi").dropDuplicates(["_id"])
+    return kept.unionByName(rows.where("_id is null")).select("_doc.*")

@@ -38,19 +38,23 @@ def word_count(text: Column) -> Column:
     return F.when(body == "", F.lit(0)).otherwise(F.size(F.split(body, GAP))).cast("bigint")
 
 
-def word_hashes(texts: Iterable[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of all texts in order, and each text's number of words."""
+def split_words(texts: Iterable[str | None], lower: bool = False) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words of all texts in order, dictionary-encoded, and each text's number of words."""
     column = pc.ascii_trim_whitespace(pc.fill_null(pa.array(texts, pa.large_string()), ""))
     if lower:
         column = pc.ascii_lower(column)
-    split = pc.ascii_split_whitespace(column)
-    counts = np.where(pc.equal(column, "").to_numpy(zero_copy_only=False), 0, pc.list_value_length(split).to_numpy())
-    flat = pc.list_flatten(split).dictionary_encode()
-    known = pd.util.hash_array(flat.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    hashes = known[flat.indices.to_numpy()] if len(flat) else np.zeros(0, np.uint64)
-    if len(hashes) != counts.sum():  # an empty text leaves one empty word
-        hashes = hashes[np.repeat(counts > 0, np.maximum(counts, 1))]
-    return hashes, counts.astype(np.int64)
+    empty = pc.equal(column, "")
+    # A null list has no words; splitting an empty text would give one empty word.
+    split = pc.ascii_split_whitespace(pc.if_else(empty, pa.scalar(None, pa.large_string()), column))
+    counts = pc.fill_null(pc.list_value_length(split), 0).to_numpy(zero_copy_only=False)
+    return pc.list_flatten(split).dictionary_encode(), counts.astype(np.int64)
+
+
+def word_hashes(texts: Iterable[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of all texts in order, and each text's number of words."""
+    words, counts = split_words(texts, lower)
+    known = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    return known[words.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64), counts
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
