@@ -31,18 +31,20 @@ CHAT = (
 )
 
 TURN = re.compile(r"<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>", re.DOTALL)
-# A control string, with any number of backslashes after its first character.
-_MARKED = re.compile("|".join(rf"(?<={re.escape(c[0])})\\*(?={re.escape(c[1:])})" for c in CONTROL))
+# The first character of a control string with the backslashes after it, by which the rest is told.
+_HEADS = {head: "|".join(re.escape(c[1:]) for c in CONTROL if c[0] == head) for head in sorted({c[0] for c in CONTROL})}
+_ANY = re.compile("|".join(rf"{re.escape(head)}\\*(?={rest})" for head, rest in _HEADS.items()))
+_ESCAPED = re.compile("|".join(rf"{re.escape(head)}\\+(?={rest})" for head, rest in _HEADS.items()))
 
 
 def escape(text: str) -> str:
     """Adds a backslash after the first character of every control string, escaped or not."""
-    return _MARKED.sub(lambda marks: marks[0] + "\\", text)
+    return _ANY.sub(lambda start: start[0] + "\\", text)
 
 
 def unescape(text: str) -> str:
     """Takes back one backslash from every escaped control string."""
-    return _MARKED.sub(lambda marks: marks[0][1:], text)
+    return _ESCAPED.sub(lambda start: start[0][:-1], text)
 
 
 def format_conversations(messages: DataFrame, template: str = CHAT) -> DataFrame:
