@@ -183,5 +183,6 @@ def _find_block(texts: DataFrame, items: DataFrame, least: float, total: int, id
 
 def without_items(docs: DataFrame, items: DataFrame, least: float = 0.5, id_column: str = "doc_id") -> DataFrame:
     """The documents that hold no passage of an item, with all their columns. Rows with a null id stay only if none of them does."""
-    found = find_items(docs, items, least, id_column).select(F.col(id_column).alias("_id")).distinct()
-    return docs.join(found, F.col(id_column).eqNullSafe(F.col("_id")), "left_anti")
+    found = find_items(docs, items, least, id_column).select(F.col(id_column).alias("_found")).distinct()
+    rows = docs.select(F.col(id_column).alias("_id"), F.struct("*").alias("_doc"))
+    return rows.join(found, F.col("_id").eqNullSafe(F.col("_found")), "left_anti").select("_doc.*")
