@@ -74,41 +74,36 @@ def test_extract_loader_stream_loads_first_deliveries_once(spark, scratch):
     ]
 
 
-def test_daily_units_close_days_behind_the_watermark(spark, scratch):
-    first, second = _batches(spark)
+def _daily(spark, scratch, parts, **options):
     landing = f"{scratch}/landing"
-    args = (spark, f"{landing}/*", f"{scratch}/daily", f"{scratch}/ck", "2 days")
-    _land(first, landing, "part-1")
-    s.start_daily_units(*args, available_now=True).awaitTermination()
-    _land(second, landing, "part-2")
-    s.start_daily_units(*args, available_now=True).awaitTermination()
-    got = {(r["Country"], r["Purchase_Day"]): r["Units"] for r in spark.read.parquet(f"{scratch}/daily").collect()}
-    # Days up to two days before the latest one (March 10) are closed and written once.
-    for day in range(1, 8):
-        assert got[("Norvale", dt.date(2014, 3, day))] == day
-    assert ("Norvale", dt.date(2014, 3, 10)) not in got
-    # The late row for 2011 arrived after its day had closed and is left out.
-    assert ("Norvale", dt.date(2011, 5, 3)) not in got
+    for i, part in enumerate(parts):
+        _land(part, landing, f"part-{i}")
+        s.start_daily_units(spark, f"{landing}/*", f"{scratch}/daily", f"{scratch}/ck", available_now=True).awaitTermination()
+    rows = s.daily_units(spark.read.parquet(f"{scratch}/daily"), **options).collect()
+    return {(r["Country"], r["Purchase_Day"]): (r["Units"], r["Late_Units"], r["Closed"]) for r in rows}
 
 
-def test_daily_units_closed_days_equal_batch_totals(spark, small_dir, scratch):
+def test_daily_units_count_late_rows_and_survive_a_far_date(spark, scratch):
+    first, second = _batches(spark)
+    far = sales(spark, [sale(Year=2099, Month="May", Day=1, Order_Quantity=7)])
+    got = _daily(spark, scratch, [far, first, second], lateness_days=2)
+    march = {("Norvale", dt.date(2014, 3, d)): (d, 0, d < 8) for d in range(2, 11)}
+    assert got == march | {
+        ("Norvale", dt.date(2014, 3, 1)): (2, 1, True),
+        ("Norvale", dt.date(2011, 5, 3)): (1, 1, True),
+        ("Norvale", dt.date(2013, 11, 26)): (1, 1, True),
+        ("Norvale", dt.date(2099, 5, 1)): (7, 0, False),
+    }
+
+
+def test_daily_units_equal_batch_totals(spark, small_dir, scratch):
     from pyspark.sql import functions as F
 
     from tillroll.functions.dates import purchase_day
 
     raw = spark.read.parquet(f"{small_dir}/sale_records.parquet")
-    landing = f"{scratch}/landing"
-    _land(raw, landing, "part-1")
-    s.start_daily_units(spark, f"{landing}/*", f"{scratch}/daily", f"{scratch}/ck", "3 days", available_now=True).awaitTermination()
-    got = {(r["Country"], r["Purchase_Day"]): r["Units"] for r in spark.read.parquet(f"{scratch}/daily").collect()}
+    parts = [raw.where(F.pmod(F.xxhash64(*raw.columns), F.lit(3)) == i) for i in range(3)]
+    got = _daily(spark, scratch, parts)
     days = raw.withColumn("d", purchase_day("Day", "Month", "Year")).where("d IS NOT NULL")
-    batch = {
-        (r["Country"], r["d"]): r["Units"]
-        for r in days.groupBy("Country", "d").agg(F.sum("Order_Quantity").alias("Units")).collect()
-    }
-    last = max(d for _, d in batch)
-    # One landing, so no row is late: every day at least three days before the
-    # latest one is closed with its full batch total, and no open day is written.
-    assert got == {k: v for k, v in batch.items() if k in got}
-    assert {k for k in batch if k[1] < last - dt.timedelta(days=3)} <= set(got)
-    assert all(d < last - dt.timedelta(days=2) for _, d in got)
+    batch = days.groupBy("Country", "d").agg(F.sum("Order_Quantity").alias("Units")).collect()
+    assert {key: units for key, (units, _, _) in got.items()} == {(r["Country"], r["d"]): r["Units"] for r in batch}

@@ -119,12 +119,12 @@ def with_running_total(df: DataFrame, keys: Sequence[str], period: str, value: s
     """Add ``out``: the sum of ``value`` over all periods up to and including this one."""
     base = Window.partitionBy(*keys) if keys else Window
     w = base.orderBy(period).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.sum(value).over(w))
+    return df.withColumn(out, F.sum(value).over(w).cast(df.schema[value].dataType))
 
 
 def with_group_total(df: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows sharing ``keys``."""
-    return df.withColumn(out, F.sum(value).over(Window.partitionBy(*keys)))
+    return df.withColumn(out, F.sum(value).over(Window.partitionBy(*keys)).cast(df.schema[value].dataType))
 
 
 def spread(

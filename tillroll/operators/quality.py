@@ -123,7 +123,8 @@ def value_profiles(df: DataFrame, profiles: dict[str, Sequence[str]]) -> DataFra
     def gid(cols: Sequence[str]) -> int:
         return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in cols)
 
-    grouped = df.groupingSets([list(cols) for cols in profiles.values()], *columns).agg(
+    # The sets then expand distinct combinations, not every row.
+    grouped = df.select(*columns).distinct().groupingSets([list(cols) for cols in profiles.values()], *columns).agg(
         F.grouping_id().alias("__gid")
     )
     name = F.lit(None).cast("string")
@@ -141,12 +142,13 @@ def distinct_values(df: DataFrame, columns: Sequence[str], order_by: Sequence[Co
 def label_variants(df: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """Labels of a column that share their canonical spelling with another distinct label.
 
-    All columns are unpivoted into (column, value) pairs and counted in one
-    pass; the canonical spelling (NFC, trimmed, lower case) is then computed
+    Label combinations are counted first, then unpivoted into (column, value)
+    pairs; the canonical spelling (NFC, trimmed, lower case) is then computed
     once per distinct value, not per row.
     """
-    pairs = df.select(*[F.col(c).cast("string") for c in columns]).unpivot([], list(columns), "Column", "Value")
-    counts = pairs.where(F.col("Value").isNotNull()).groupBy("Column", "Value").agg(F.count(F.lit(1)).alias("Lines"))
+    rows = df.select(*[F.col(c).cast("string") for c in columns]).groupBy(*columns).agg(F.count(F.lit(1)).alias("__rows"))
+    pairs = rows.unpivot(["__rows"], list(columns), "Column", "Value")
+    counts = pairs.where(F.col("Value").isNotNull()).groupBy("Column", "Value").agg(F.sum("__rows").alias("Lines"))
     spelled = counts.withColumn("Canonical", canonical_label("Value"))
     variants = F.count(F.lit(1)).over(Window.partitionBy("Column", "Canonical"))
     return (

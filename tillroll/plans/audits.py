@@ -42,9 +42,10 @@ def sales_quality_audit(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out = out_dir or job_folder(spark, "sales_quality_audit", data_dir)
     raw = raw_sales(spark, data_dir)
-    write_table(q.quality_issues(raw), f"{out}/flagged")
+    flagged = q.quality_issues(raw)
+    write_table(flagged, f"{out}/flagged")
     write_table(q.value_profiles(raw, PROFILES), f"{out}/profiles", partition_by=["profile"])
-    return read_written(spark, f"{out}/flagged", [*RAW_COLUMNS, "issues"])
+    return read_written(spark, f"{out}/flagged", flagged.select(*RAW_COLUMNS, "issues").schema)
 
 
 def read_profile(spark: SparkSession, audit_dir: str, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tillroll.operators.cleaning import (
     with_unit_profit,
 )
 from tillroll.plans.tables import SALES_TABLE, clean, raw_sales, table_path
-from tillroll.schema import CLEAN_COLUMNS, RAW_COLUMNS
+from tillroll.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from tillroll.session import job_folder
 from tillroll.sources.sales import read_sales, read_written, write_table
 
@@ -32,7 +32,7 @@ def sales_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None, f
     source = table_path(data_dir, SALES_TABLE) if fmt == "parquet" else data_dir
     out = out_dir or f"{job_folder(spark, 'sales_scan', source)}/raw_sales"
     write_table(read_sales(spark, source, fmt), out)
-    return read_written(spark, out, RAW_COLUMNS)
+    return read_written(spark, out, RAW_SCHEMA)
 
 
 def clean_sales_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,7 +43,7 @@ def clean_sales_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = out_dir or f"{job_folder(spark, 'clean_sales', data_dir)}/clean_sales"
     write_table(clean_sales(raw_sales(spark, data_dir)), out, partition_by=["Year"])
-    return read_written(spark, out, CLEAN_COLUMNS)
+    return read_written(spark, out, CLEAN_SCHEMA)
 
 
 def strip_time(spark: SparkSession, data_dir: str) -> DataFrame:

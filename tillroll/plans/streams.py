@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.tables import EXTRACT_TABLE, SALES_TABLE, table_path
-from tillroll.schema import CLEAN_COLUMNS
+from tillroll.schema import CLEAN_SCHEMA
 from tillroll.session import job_folder
 from tillroll.sources.ingest import loaded_rows
+from tillroll.sources.sales import read_written
 from tillroll.streaming import sales as s
 
 
+LANDINGS = "Country string, Purchase_Day date, Units bigint, landing bigint"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -29,7 +33,7 @@ def clean_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or job_folder(spark, "clean_sales_stream", data_dir)
     source = table_path(data_dir, SALES_TABLE)
     _run(s.start_clean_sales(spark, source, f"{out}/clean_sales", f"{out}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{out}/clean_sales").select(*CLEAN_COLUMNS)
+    return read_written(spark, f"{out}/clean_sales", CLEAN_SCHEMA)
 
 
 def annual_totals_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,9 +56,10 @@ def extract_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     return loaded_rows(spark, f"{out}/loaded")
 
 
-def daily_units_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = "3 days") -> DataFrame:
-    """Daily units per country by purchase day, each day closed after the lateness allowance."""
+def daily_units_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness_days: int = 3) -> DataFrame:
+    """Daily units per country by purchase day, with late units and whether the day is closed."""
     out = out_dir or job_folder(spark, "daily_units_stream", data_dir)
     source = table_path(data_dir, SALES_TABLE)
-    _run(s.start_daily_units(spark, source, f"{out}/daily_units", f"{out}/checkpoint", lateness, available_now=True))
-    return spark.read.parquet(f"{out}/daily_units").select("Country", "Purchase_Day", "Units")
+    _run(s.start_daily_units(spark, source, f"{out}/landings", f"{out}/checkpoint", available_now=True))
+    landings = spark.read.schema(LANDINGS).parquet(f"{out}/landings")
+    return s.daily_units(landings, lateness_days)

@@ -51,8 +51,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``; an error if the session has none."""
     root = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        # A folder set later with SparkContext.setCheckpointDir.
-        root = spark.sparkContext.getCheckpointDir()
+        # Set later with SparkContext.setCheckpointDir, which adds a new sub-folder each time.
+        root = (spark.sparkContext.getCheckpointDir() or "").rpartition("/")[0]
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_DIR_KEY} is not set: name a shared folder for job state "

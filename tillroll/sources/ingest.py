@@ -1,123 +1,114 @@
-"""Loading delivered extract files into the raw sales table, each file once.
-
-A load works in four steps, each a Spark job writing below one output folder:
-
-1. Pick the new deliveries: each file's earliest delivery, for files not yet
-   named in the ledger (``loaded_files``).  Their list is written down under
-   a load id derived from its content (``loads/load_id=...``), so every later
-   step works on exactly that list even if more files land meanwhile.
-2. Parse the pinned deliveries' lines once into ``staging/load_id=...``,
-   keeping both the typed fields and the text with a ``readable`` flag.
-   Splitting from that stored flag keeps the parse from running twice.
-3. Write the readable rows to ``raw_sales/load_id=...`` and the unreadable
-   lines to ``quarantine/load_id=...``.
-4. Commit: add the deliveries to the ledger under the load id.
-
-Each step replaces only its own ``load_id`` partition, so repeating a load
-after a crash rewrites the same partitions instead of adding copies.  Readers
-take only rows of committed loads, so a crash before step 4 leaves nothing
-visible and the files are loaded again by the next run.  Nothing passes
-through the driver except the load id, a single aggregated value.
+"""Loading delivered extract files into the raw sales table, each line once.
+
+The ledger (``loaded_files``) fixes which delivery of a file counts: the
+earliest one seen. Lines of that delivery load whenever they land, so a
+delivery may arrive in several parts; lines of other deliveries never do.
+
+A load writes the parsed lines once, below ``lines/load_id=.../readable=...``,
+and then enters its files in the ledger. Readers take only loads that the ledger
+names, so a load that stops half-way leaves nothing visible, and its lines are
+loaded again by the next run. The load id is computed from the lines, so the
+repeated load replaces the unfinished one.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
-from tillroll.sources.extract import DELIVERY, distinct_lines, parse_lines, readable_rows, rejected_rows
+from tillroll.sources.extract import LINE_KEY, distinct_lines, parse_lines
 
 LEDGER = "loaded_files"
-LOADS = "loads"
-ROWS = "raw_sales"
-QUARANTINE = "quarantine"
-STAGING = "staging"
-
-LOADED_ROW_SCHEMA = T.StructType(
-    [*RAW_SCHEMA.fields, T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType())]
-)
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+LINES = "lines"
+
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("load_id", T.StringType()),
+])
+LOADED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("reject_reason", T.StringType()),
+    *RAW_SCHEMA.fields,
+    T.StructField("load_id", T.StringType()),
+    T.StructField("readable", T.BooleanType()),
+])
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table at ``path``, empty before the first load; any other failure to read it is an error."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def _write_load(df: DataFrame, path: str, load_id: str) -> None:
+def _write_load(df: DataFrame, path: str, load_id: str, *partitions: str) -> None:
     (
         df.withColumn("load_id", F.lit(load_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id")
+        .partitionBy("load_id", *partitions)
         .parquet(path)
     )
 
 
-def loaded_files(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """The ledger: one row per loaded file with the delivery time used and its load id."""
-    return _read_or_none(spark, f"{out_dir}/{LEDGER}")
+def _ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _stored(spark, f"{out_dir}/{LEDGER}", LEDGER_SCHEMA)
 
 
-def new_deliveries(lines: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """Each not yet loaded file's earliest delivery among ``lines``."""
-    fresh = lines if ledger is None else lines.join(ledger.select("file_name"), "file_name", "left_anti")
-    return fresh.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+def loaded_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per loaded file with the delivery that counts."""
+    return _ledger(spark, out_dir).select("file_name", "received_at").distinct()
 
 
-def _load_id(deliveries: DataFrame) -> str | None:
-    """An id determined by the set of deliveries: their count and the XOR of their hashes."""
-    row = deliveries.agg(
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*DELIVERY)).alias("h")
-    ).first()
-    if row is None or row["n"] == 0:
-        return None
-    return f"{row['n']}-{row['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
+def _committed(spark: SparkSession, out_dir: str) -> DataFrame:
+    loads = _ledger(spark, out_dir).select("load_id").distinct()
+    return _stored(spark, f"{out_dir}/{LINES}", LOADED_SCHEMA).join(loads, "load_id", "left_semi")
+
+
+def new_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Lines of the deliveries that count and have not been loaded yet; of known files, data lines only."""
+    known = loaded_files(spark, out_dir).withColumnRenamed("received_at", "_known")
+    files = lines.groupBy("file_name").agg(F.min("received_at").alias("_first")).join(known, "file_name", "left")
+    files = files.select("file_name", F.coalesce("_known", "_first").alias("received_at"), F.col("_known").isNotNull().alias("_again"))
+    counted = lines.join(files, ["file_name", "received_at"]).where("not _again or line_no > 1")
+    again = files.where("_again").select("file_name")
+    loaded = _committed(spark, out_dir).select("file_name", "line_no").join(again, "file_name", "left_semi")
+    return counted.join(loaded, ["file_name", "line_no"], "left_anti").select(*lines.columns)
 
 
 def load_deliveries(spark: SparkSession, lines: DataFrame, out_dir: str) -> str | None:
-    """Load every not yet loaded file among ``lines`` into ``out_dir``; returns the load id, or None.
+    """Load every new line among ``lines`` into ``out_dir``; returns the load id, or None if there is none.
 
     ``lines`` has the extract-line layout (``file_name``, ``line_no``,
-    ``received_at``, ``line``).  Files already named in the ledger are skipped,
-    also when they were loaded by an earlier run or by the streaming loader.
+    ``received_at``, ``line``). The batch job and the streaming loader share
+    one ledger and never load a line twice.
     """
-    deliveries = new_deliveries(lines, loaded_files(spark, out_dir))
-    load_id = _load_id(deliveries)
-    if load_id is None:
+    fresh = new_lines(spark, lines, out_dir)
+    key = fresh.select(*LINE_KEY).distinct().agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*LINE_KEY)).alias("h")).first()
+    if not key["n"]:
         return None
-    _write_load(deliveries, f"{out_dir}/{LOADS}", load_id)
-    pinned = spark.read.parquet(f"{out_dir}/{LOADS}").where(F.col("load_id") == load_id).select(*DELIVERY)
-    parsed = parse_lines(distinct_lines(lines.join(pinned, DELIVERY, "left_semi")))
-    _write_load(parsed, f"{out_dir}/{STAGING}", load_id)
-    staged = spark.read.parquet(f"{out_dir}/{STAGING}").where(F.col("load_id") == load_id)
-    _write_load(readable_rows(staged), f"{out_dir}/{ROWS}", load_id)
-    _write_load(rejected_rows(staged), f"{out_dir}/{QUARANTINE}", load_id)
-    _write_load(pinned, f"{out_dir}/{LEDGER}", load_id)
+    load_id = f"{key['n']}-{key['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
+    _write_load(parse_lines(distinct_lines(fresh)), f"{out_dir}/{LINES}", load_id, "readable")
+    _write_load(fresh.select("file_name", "received_at").distinct(), f"{out_dir}/{LEDGER}", load_id)
     return load_id
 
 
-def _committed(spark: SparkSession, out_dir: str, table: str) -> DataFrame | None:
-    ledger = loaded_files(spark, out_dir)
-    data = _read_or_none(spark, f"{out_dir}/{table}")
-    if ledger is None or data is None:
-        return None
-    return data.join(ledger.select("load_id").distinct(), "load_id", "left_semi")
-
-
 def loaded_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     """All committed raw sale rows with their ``file_name`` and ``line_no``."""
-    rows = _committed(spark, out_dir, ROWS)
-    if rows is None:
-        return spark.createDataFrame([], LOADED_ROW_SCHEMA)
-    return rows.select(*RAW_COLUMNS, "file_name", "line_no")
+    return _committed(spark, out_dir).where("readable").select(*RAW_COLUMNS, "file_name", "line_no")
 
 
-def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """All committed unreadable lines, or None before the first load."""
-    rows = _committed(spark, out_dir, QUARANTINE)
-    return None if rows is None else rows.select("file_name", "line_no", "received_at", "line", "reject_reason")
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All committed unreadable lines as delivered, with the first check that each fails."""
+    lines = _committed(spark, out_dir).where("not readable")
+    return lines.select("file_name", "line_no", "received_at", "line", "reject_reason")

@@ -8,7 +8,13 @@ NULLs, and CSV would turn a misplaced column into wrong values).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schema import AGE_BANDS_SCHEMA, EXTRACT_LINES_SCHEMA, RAW_SCHEMA
@@ -21,6 +27,7 @@ CSV_OPTIONS = {
     "mode": "FAILFAST",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSS]",
     "nullValue": "",
+    "quote": "",  # turns quoting off: a quotation mark is part of the text
 }
 
 
@@ -54,12 +61,35 @@ def check_schema(found: T.StructType, expected: T.StructType, what: str) -> None
     raise SchemaMismatchError(f"{what} does not match its declared schema: " + "; ".join(problems))
 
 
+def check_files(spark: SparkSession, files: list[str], what: str) -> None:
+    """Fail unless all files of a table have the same columns and types. Executors read the files' footers."""
+    if len(files) < 2:
+        return
+
+    def columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for file in batch["file"]:
+                store, path = fs.FileSystem.from_uri(file)
+                footer = pq.read_schema(path, filesystem=store)
+                found.append(", ".join(sorted(f"{field.name} {field.type}" for field in footer)))
+            yield pd.DataFrame({"columns": found, "file": batch["file"]})
+
+    tasks = min(len(files), spark.sparkContext.defaultParallelism)
+    rows = spark.createDataFrame([(file,) for file in files], "file string").repartition(tasks)
+    kinds = rows.mapInPandas(columns, "columns string, file string").groupBy("columns").agg(F.min("file").alias("file")).take(2)
+    if len(kinds) > 1:
+        raise SchemaMismatchError(f"{what} has files of different schemas, such as {kinds[0]['file']} and {kinds[1]['file']}")
+
+
 def read_table(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", what: str = "table"
 ) -> DataFrame:
     """Read a stored table with a declared schema, failing on a mismatch."""
     if fmt == "parquet":
-        check_schema(spark.read.parquet(path).schema, schema, what)
+        found = spark.read.parquet(path)
+        check_schema(found.schema, schema, what)
+        check_files(spark, found.inputFiles(), what)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         # The header is validated against the schema's names, and FAILFAST
@@ -91,10 +121,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def read_written(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read back a table written by :func:`write_table`, restoring the column order.
+def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read back a table written by :func:`write_table` with its declared columns, in order, also if it is empty.
 
     Partition columns come back last from a partitioned layout; the select puts
     them back in place.
     """
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

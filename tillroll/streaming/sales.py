@@ -10,18 +10,18 @@ restarts where it left off without losing or repeating input:
   table;
 * extract files are loaded by the idempotent loader of
   :mod:`tillroll.sources.ingest`, one load per micro-batch;
-* daily units per country close each day once the event-time watermark has
-  passed it.
+* daily units per country are added up by landing, and a day is marked closed
+  when the sales have moved on.
 
-None of the first three uses a watermark: rows that arrive months late are
-still cleaned, counted and loaded.
+None of them uses a watermark: rows that arrive months late are still cleaned,
+counted and loaded.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -104,7 +104,8 @@ def start_annual_totals(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(table_dir)
+        # One small file, but the state is still kept by many tasks.
+        batch.repartition(1).write.mode("overwrite").parquet(table_dir)
 
     writer = totals.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     return _trigger(writer, available_now, interval).start()
@@ -139,29 +140,51 @@ def start_daily_units(
     source: str,
     table_dir: str,
     checkpoint_dir: str,
-    lateness: str = "3 days",
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Units per country and purchase day, each day written once the watermark has passed it.
+    """Units per country and purchase day of each landing, as a partition of its own.
 
-    The watermark trails the latest purchase day seen by ``lateness``; rows
-    for a day already closed are left out of that day's total, which is the
-    price of bounded state.  Rows without a buildable date cannot be placed
-    on a day and are skipped.
+    A replayed batch rewrites its partition. No row is dropped for being late,
+    and no state is kept between batches; :func:`daily_units` adds the
+    landings up. Rows without a buildable date cannot be placed on a day and
+    are skipped.
     """
-    rows = (
-        raw_sales_stream(spark, source)
-        .withColumn("__day", purchase_day("Day", "Month", "Year").cast("timestamp"))
-        .where(F.col("__day").isNotNull())
-        .withWatermark("__day", lateness)
-    )
-    daily = rows.groupBy("__day", "Country").agg(F.sum("Order_Quantity").alias("Units"))
-    out = daily.select("Country", F.col("__day").cast("date").alias("Purchase_Day"), "Units")
-    writer = (
-        out.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
+    rows = raw_sales_stream(spark, source).select(
+        "Country", purchase_day("Day", "Month", "Year").alias("Purchase_Day"), "Order_Quantity"
     )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        daily = batch.where("Purchase_Day is not null").groupBy("Country", "Purchase_Day").agg(F.sum("Order_Quantity").alias("Units"))
+        daily.withColumn("landing", F.lit(batch_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("landing").parquet(table_dir)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(add)
     return _trigger(writer, available_now, interval).start()
+
+
+def daily_units(landings: DataFrame, lateness_days: int = 3, today: str | None = None) -> DataFrame:
+    """Units per country and purchase day over all landings, with what came late.
+
+    A day is closed once a landing has sales more than ``lateness_days`` after
+    it. ``Late_Units`` are those that landed after their day had closed; they
+    are part of ``Units``. Days after ``today`` (default: the current date) are
+    mistakes: they are listed, but close no other day.
+    """
+    now = F.lit(today).cast("date") if today else F.current_date()
+    latest = landings.groupBy("landing").agg(F.max(F.when(F.col("Purchase_Day") <= now, F.col("Purchase_Day"))).alias("_latest"))
+    earlier = Window.orderBy("landing").rowsBetween(Window.unboundedPreceding, -1)  # one row for each landing
+    limits = latest.select("landing", F.max("_latest").over(earlier).alias("_before"))
+    end = latest.agg(F.max("_latest").alias("_end"))
+    late = F.col("Purchase_Day") < F.date_sub("_before", lateness_days)
+    return (
+        landings.join(limits, "landing")
+        .groupBy("Country", "Purchase_Day")
+        .agg(F.sum("Units").alias("Units"), F.coalesce(F.sum(F.when(late, F.col("Units"))), F.lit(0)).alias("Late_Units"))
+        .join(F.broadcast(end))  # one row
+        .select(
+            "Country", "Purchase_Day", "Units", "Late_Units",
+            F.coalesce(F.col("Purchase_Day") < F.date_sub("_end", lateness_days), F.lit(False)).alias("Closed"),
+        )
+    )
