@@ -39,13 +39,14 @@ def test_label_profile_runs_python_only_after_aggregating(spark, small_dir):
     assert "HashAggregate" in plan[python_at:]
 
 
-def test_late_rows_by_month_parses_in_the_scan_stage_and_combines_before_the_shuffle(spark, small_dir):
+def test_extract_summaries_read_the_lines_once_and_shuffle_no_text(spark, small_dir):
     from tillroll.plans import extracts
 
-    plan = _plan(extracts.late_rows_by_month(spark, small_dir))
-    assert "Python" not in plan and "ArrowEval" not in plan
-    assert "partial_count" in plan and "partial_sum" in plan
-    # The extract lines are read twice (the lines, and the earliest delivery
-    # per file); the second read takes only the file name and delivery time.
-    assert plan.count("extract_lines.parquet") == 2
-    assert "ReadSchema: struct<file_name:string,received_at:timestamp>" in plan
+    summaries = (extracts.late_rows_by_month, extracts.late_extract_lines, extracts.extract_file_summary, extracts.quarantine_summary)
+    for job in summaries:
+        plan = _plan(job(spark, small_dir))
+        assert plan.count("extract_lines.parquet") == 1
+        assert "Python" not in plan and "partial_count" in plan
+        # Above the first shuffle, the last in the plan's text, no line text is left.
+        above = plan[: plan.rindex("Exchange hashpartitioning")]
+        assert "HashAggregate" in above and " line#" not in above and ", line#" not in above and "[line#" not in above

@@ -71,3 +71,64 @@ def test_persisted_tables_are_replaced_on_rerun(spark, small_dir, scratch):
         assert clean_sales_table(spark, small_dir, f"{scratch}/clean").count() == n
     years = sorted(p for p in os.listdir(f"{scratch}/clean") if p.startswith("Year="))
     assert years and "Year=2011" in years
+
+
+def test_files_of_one_table_must_agree(spark, scratch):
+    whole = sales(spark, [sale()])
+    for name, part in (("a", whole), ("b", whole.drop("Revenue")), ("c", whole.withColumn("Order_Quantity", F.lit(1)))):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/{'ab' if name < 'c' else 'ac'}")
+    whole.coalesce(1).write.mode("append").parquet(f"{scratch}/ac")
+    for table in ("ab", "ac"):
+        with pytest.raises(SchemaMismatchError):
+            read_sales(spark, f"{scratch}/{table}")
+    whole.repartition(3).write.parquet(f"{scratch}/same")
+    whole.coalesce(1).write.mode("append").parquet(f"{scratch}/same")
+    assert read_sales(spark, f"{scratch}/same").count() == 2
+
+
+def test_csv_keeps_quotation_marks(spark, scratch):
+    row = sale(Country='"Norvale"', Product='12" "Bottle')
+    options = {k: v for k, v in CSV_OPTIONS.items() if k in ("sep", "header", "nullValue", "timestampNTZFormat", "quote")}
+    sales(spark, [row]).write.options(**options).csv(f"{scratch}/csv")
+    assert [tuple(r) for r in read_sales(spark, f"{scratch}/csv", "csv").collect()] == [row]
+
+
+def test_writing_jobs_run_on_empty_tables_and_null_years(spark, scratch):
+    from tests.jobs import JOBS
+    from tillroll.schema import CLEAN_SCHEMA
+
+    for name, rows in (("empty", []), ("no_year", [sale(Year=None)])):
+        sales(spark, rows).write.parquet(f"{scratch}/{name}/sale_records.parquet")
+        for job in ("sales_scan", "clean_sales", "clean_sales_stream", "annual_totals_stream", "sales_quality_audit", "daily_units_stream"):
+            result = JOBS[job](spark, f"{scratch}/{name}", out_dir=f"{scratch}/{name}/{job}")
+            assert result.count() == (0 if job == "daily_units_stream" else len(rows)), job
+            if job.startswith("clean"):
+                assert [(f.name, f.dataType) for f in result.schema] == [(f.name, f.dataType) for f in CLEAN_SCHEMA]
+
+
+def test_window_sums_keep_their_type(spark, small_dir):
+    from tillroll.plans import reports
+
+    assert dict(reports.cumulative_annual_profit(spark, small_dir).dtypes)["Cumulative_Profit"] == "decimal(28,0)"
+    assert dict(reports.age_group_profit_share(spark, small_dir).dtypes)["Year_Profit"] == "decimal(28,0)"
+
+
+def test_job_folders_outlive_the_session():
+    from tillroll.session import job_folder
+
+    class Context:
+        def __init__(self, folder):
+            self.folder = folder
+
+        def getConf(self):
+            return {}
+
+        def getCheckpointDir(self):
+            return self.folder
+
+    class Session:
+        def __init__(self, folder):
+            self.sparkContext = Context(folder)
+
+    first, second = (job_folder(Session(f"file:/shared/{run}"), "job", "/data") for run in ("6f1c", "a20b"))
+    assert first == second and first.startswith("file:/shared/tillroll/")
