@@ -90,6 +90,18 @@ def test_benchmark_passages_are_found_also_when_edited(spark):
     assert find_items(rows.limit(0), table).count() == 0
 
 
+def test_a_quarter_of_the_words_may_be_changed(spark):
+    items = {i: prose(800 + i, 40) for i in range(20)}
+    edited = {i: " ".join(w if k % 4 else "changed" for k, w in enumerate(text.split())) for i, text in items.items()}
+    # Documents of the same few hundred words, and one that shares only six words with a short item.
+    clean = [(i, prose(i, 700), "en", "a", 0) for i in range(100, 200)]
+    items[20] = prose(820, 12)
+    clean.append((200, f"{prose(1, 30)} {' '.join(items[20].split()[:6])} {prose(2, 30)}", "en", "a", 0))
+    rows = [(i, f"{prose(i, 60)} {text} {prose(i + 50, 60)}", "en", "a", 0) for i, text in edited.items()]
+    table = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_items(documents(spark, rows + clean), table).collect()} == {(i, i) for i in edited}
+
+
 def test_a_passage_in_every_document_is_found(spark):
     item = prose(601, 12)
     rows = documents(spark, [(i, f"{prose(i, 20)} {item}", "en", "a", 0) for i in range(30)])
@@ -177,6 +189,8 @@ def test_pipeline(spark, scratch):
         spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
         result = corpus_pipeline.run(spark, folder)
         assert result.columns == [*spark.createDataFrame([], DOCS).columns, *extra, "shard", "slot"]
-        found = {r["doc_id"] for r in result.collect()}
+        kept = result.collect()
+        assert all(r["n_chars"] == len(r["text"]) for r in kept)
+        found = {r["doc_id"] for r in kept}
         assert found <= {r[0] for r in (rows[:300] if name == "full" else table)}
         assert bool(found) == bool(table)

@@ -27,6 +27,7 @@ from tillroll.llm.words import inside, sequence_hashes, word_hashes
 
 SEED = 3
 LEAST_WORDS = 8
+LEAST_SCORE = 7  # unrelated texts align by chance to a score of five or six
 BLOCK_WORDS = 1_000_000
 
 
@@ -111,13 +112,14 @@ def _lines(items: Items, weights: np.ndarray, places: np.ndarray, seeds: np.ndar
     return np.stack([doc[first], item[first], begin[first], begin[last]], axis=1)[enough]
 
 
-def find_items(docs: DataFrame, items: DataFrame, least: float = 0.5, id_column: str = "doc_id",
+def find_items(docs: DataFrame, items: DataFrame, least: float = 0.4, id_column: str = "doc_id",
                text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """(id, item, similarity, start, end) for each document that holds a passage of an item (item, text).
 
     Similarity is 1 for a full copy, and less by two words for each word that is
     changed and by at least one for each that is added or left out, as a share of
-    the item's words; ``least`` of it must be reached. ``start`` and ``end`` number
+    the item's words; ``least`` of it must be reached, and a score of seven words
+    also where an item is short. ``start`` and ``end`` number
     the words of the best passage, counted without punctuation. Items of under
     eight words say too little to be searched. Null texts hold nothing.
     """
@@ -166,9 +168,10 @@ def _find_block(texts: DataFrame, items: DataFrame, least: float, total: int, id
                 item, begin = items.words[i], ends[d - 1] if d else 0
                 start = max(begin, low - len(item) // 2)
                 passage = words[start : min(ends[d], high + len(item) + len(item) // 2)]
-                if np.isin(item, passage).mean() >= least:
+                enough = max(least, LEAST_SCORE / len(item))
+                if np.isin(item, passage).mean() >= enough:
                     score, first, last = align(item, passage)
-                    if score >= least and score > best.get((d, i), (0.0,))[0]:
+                    if score >= enough and score > best.get((d, i), (0.0,))[0]:
                         best[d, i] = score, int(start - begin) + first, int(start - begin) + last
             ids = batch[id_column]
             yield pd.DataFrame(
@@ -181,7 +184,7 @@ def _find_block(texts: DataFrame, items: DataFrame, least: float, total: int, id
     return stored(texts.mapInPandas(search, schema), "passages")
 
 
-def without_items(docs: DataFrame, items: DataFrame, least: float = 0.5, id_column: str = "doc_id") -> DataFrame:
+def without_items(docs: DataFrame, items: DataFrame, least: float = 0.4, id_column: str = "doc_id") -> DataFrame:
     """The documents that hold no passage of an item, with all their columns. Rows with a null id stay only if none of them does."""
     found = find_items(docs, items, least, id_column).select(F.col(id_column).alias("_found")).distinct()
     rows = docs.select(F.col(id_column).alias("_id"), F.struct("*").alias("_doc"))

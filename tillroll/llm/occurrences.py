@@ -69,13 +69,13 @@ def with_occurrences(
     """Calls ``use`` with each chunk of ``docs`` and the totals of its keys; the rows it returns are the result.
 
     ``keys`` must give equal keys for equal texts. A chunk holds whole
-    documents; rows of equal id share one.
+    documents; rows of equal id and text share one.
     """
     chunk_bytes = int(chunk_bytes)
     total = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     parts = total // chunk_bytes + 1
     ranges = parts // 2 + 1
-    dealt = docs.withColumn("_chunk", F.pmod(F.xxhash64(id_column), F.lit(parts)).cast("int"))
+    dealt = docs.withColumn("_chunk", F.pmod(F.xxhash64(id_column, text_column), F.lit(parts)).cast("int"))
 
     def send(frame: pd.DataFrame) -> pd.DataFrame:
         hashes, counts = np.unique(keys(frame[text_column])[0], return_counts=True)
