@@ -18,7 +18,8 @@ SHARDS = 8
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes lines that many documents of a source share, and documents that the rules reject."""
-    return line_quality.cleaned(docs)
+    kept = line_quality.cleaned(docs)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
