@@ -44,6 +44,10 @@ def test_percent_of_null_is_null(spark):
     assert _one(spark, percent("n", "d"), "n decimal(28,0), d decimal(28,0)", (None, Decimal(3))) is None
 
 
+def test_change_label_of_totals_near_the_limit_of_whole_numbers(spark):
+    assert _one(spark, change_label("n", "d"), "n bigint, d bigint", (9 * 10**18, 6 * 10**18)) == "50.00%"
+
+
 @pytest.mark.parametrize(
     "cost, price, label",
     [("1.50", "4.00", "62.50 %"), ("0", "5", "100.00 %"), ("12", "10", "-20.00 %"), ("1", "0", " %")],

@@ -132,3 +132,10 @@ def test_job_folders_outlive_the_session():
 
     first, second = (job_folder(Session(f"file:/shared/{run}"), "job", "/data") for run in ("6f1c", "a20b"))
     assert first == second and first.startswith("file:/shared/tillroll/")
+
+
+def test_published_report_is_read_by_another_session(spark, small_dir, scratch):
+    from tillroll.plans.publishing import annual_profit_report_published
+
+    report = annual_profit_report_published(spark, small_dir, scratch, database="default").collect()
+    assert spark.newSession().table("default.Annual_Profit_Report").collect() == report

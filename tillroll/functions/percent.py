@@ -24,8 +24,10 @@ def _col(c: Column | str) -> Column:
 def percent_hundredths(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator x 100`` in whole hundredths (bigint), exact, half away from zero."""
     n, d = _col(numerator), _col(denominator)
+    # Decimal factors, so that large whole-number totals cannot overflow.
+    scale, two = F.lit(20000).cast("decimal(5,0)"), F.lit(2).cast("decimal(1,0)")
     # Spark's ``div``: exact integral division, also for decimals.
-    magnitude = F.call_function("div", F.abs(n) * 20000 + F.abs(d), F.abs(d) * 2)
+    magnitude = F.call_function("div", F.abs(n) * scale + F.abs(d), F.abs(d) * two)
     sign = F.signum(n).cast("int") * F.signum(d).cast("int")
     return F.when(d != 0, magnitude * sign)
 

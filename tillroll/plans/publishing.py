@@ -53,32 +53,46 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_report(spark, sales_path, SALES_REPORT_SCHEMA).orderBy("Year")
 
 
-def _publish(spark: SparkSession, report: DataFrame, view: str, out: str, name: str) -> DataFrame:
+def _publish(spark: SparkSession, report: DataFrame, view: str, out: str, name: str, database: str | None) -> DataFrame:
     """Compute a report once into a small table, then serve its view and its report file from that table.
 
     The report is a few rows; storing it means the sales rows are aggregated
-    once, not once for the file and again for every read of the view.
+    once, not once for the file and again for every read of the view. With
+    ``database``, the catalog also keeps a view of that name in it, which other
+    sessions of the same catalog can read.
     """
     table = f"{out}/{name}.parquet"
     report.coalesce(1).write.mode("overwrite").parquet(table)
     stored = spark.read.parquet(table).orderBy("Year")
     stored.createOrReplaceTempView(view)
+    if database:
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{view}` AS SELECT * FROM parquet.`{table}` ORDER BY Year")
     write_report(spark.table(view), f"{out}/{name}", order_by=["Year"])
     return spark.table(view)
 
 
-def annual_sales_report_published(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The annual sales report, registered as a view and written as a report file; returns the view."""
+def annual_sales_report_published(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """The annual sales report, registered as a view and written as a report file; returns the view.
+
+    The view ends with the session, unless ``database`` names where the catalog keeps it.
+    """
     out = out_dir or job_folder(spark, "annual_sales_report", data_dir)
     report = r.annual_sales_report(clean(spark, data_dir), age_bands(spark, data_dir))
-    return _publish(spark, report, SALES_VIEW, out, "annual_sales_report")
+    return _publish(spark, report, SALES_VIEW, out, "annual_sales_report", database)
 
 
-def annual_profit_report_published(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The annual profit report, registered as a view and written as a report file; returns the view."""
+def annual_profit_report_published(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """The annual profit report, registered as a view and written as a report file; returns the view.
+
+    The view ends with the session, unless ``database`` names where the catalog keeps it.
+    """
     out = out_dir or job_folder(spark, "annual_profit_report", data_dir)
     report = r.annual_profit_report(clean(spark, data_dir), age_bands(spark, data_dir))
-    return _publish(spark, report, PROFIT_VIEW, out, "annual_profit_report")
+    return _publish(spark, report, PROFIT_VIEW, out, "annual_profit_report", database)
 
 
 def report_views(spark: SparkSession, data_dir: str) -> DataFrame:
