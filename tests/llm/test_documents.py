@@ -32,6 +32,8 @@ def test_repeated_passages_go_everywhere(spark):
         expected[i] = (len(words), len(gone), " ".join(w for k, w in enumerate(words) if k not in gone))
     got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in remove_repeated(documents(spark)).collect()}
     assert got == expected
+    small = remove_repeated(documents(spark), chunk_bytes=3000).collect()
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in small} == expected
     assert expected[1][1] == 81 and expected[3][1] == 60 and expected[37][1] == 90
     assert remove_repeated(documents(spark, [])).count() == 0
 

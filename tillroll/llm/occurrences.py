@@ -8,6 +8,10 @@ key that a third of all documents share costs one entry per chunk, not one per
 document, and no task ever holds more than a chunk or a range.
 
 Keys are told apart by 64-bit hashes.
+
+A chunk sends one packet to each range, so packets get smaller as chunks get
+more. From about a terabyte of text on, chunks should be larger: a task needs
+some twenty times a chunk's size in memory, and 64 MB suit 100 TB.
 """
 
 from __future__ import annotations

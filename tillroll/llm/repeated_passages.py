@@ -15,20 +15,21 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tillroll.llm.occurrences import Counted, with_occurrences
+from tillroll.llm.occurrences import CHUNK_BYTES, Counted, with_occurrences
 from tillroll.llm.words import inside, sequence_hashes, word_hashes
 
 WINDOW = 35
 
 
-def remove_repeated(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def remove_repeated(docs: DataFrame, window: int = WINDOW, id_column: str = "doc_id", text_column: str = "text",
+                    chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Each document without the words covered by a window of ``window`` words that starts anywhere else too.
 
     Returns one row per input row: the id, ``text`` (the words left, joined by
     single spaces), ``n_words``, ``n_removed`` and ``spans`` (start and end of
     each removed stretch, in words of the input text). All occurrences go, the
     first one too. Null or empty texts, and texts shorter than the window, lose
-    nothing.
+    nothing. A task counts the windows of ``chunk_bytes`` of text at a time.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
 
@@ -54,5 +55,5 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW, id_column: str = "doc
     return with_occurrences(
         docs.select(id_column, text_column), text_column, edges, cut,
         f"`{id_column}` {id_type}, text string, n_words bigint, n_removed bigint, spans array<struct<start:int,end:int>>",
-        id_column,
+        id_column, chunk_bytes,
     )

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.occurrences import Counted, with_occurrences
+from tillroll.llm.occurrences import CHUNK_BYTES, Counted, with_occurrences
 from tillroll.llm.scratch import stored
 from tillroll.llm.words import inside, sequence_hashes, word_hashes
 
@@ -54,14 +54,14 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of at least ``percent`` on shingles of ``words`` words.
 
     Returns one row per input row: the id, ``n_shingles`` and ``component``, the
     smallest id that the document reaches over links. A document without words
     is linked with nothing. ASCII letters count in lower case. Rows of equal id
     are one document with several texts. Rows without an id are linked only
-    with documents of the same set.
+    with documents of the same set. A task counts the shingles of ``chunk_bytes`` of text at a time.
     """
     id_type = docs.schema[id_column].dataType.simpleString()
 
@@ -83,7 +83,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
         with_occurrences(
             docs.select(id_column, text_column), text_column, lambda texts: shingle_hashes(texts, words), index,
             f"`{id_column}` {id_type}, n bigint, name binary, alone int, lists array<bigint>, shingles array<bigint>",
-            id_column,
+            id_column, chunk_bytes,
         ),
         "shingles",
     )
@@ -147,12 +147,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
 
 
 def representatives(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
+                    text_column: str = "text", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One document of each group of similar ones, that with the smallest id, with all its columns.
 
     Of rows with equal id one stays. Rows without an id cannot be told apart and all stay.
     """
-    groups = similar_groups(docs, words, percent, id_column, text_column)
+    groups = similar_groups(docs, words, percent, id_column, text_column, chunk_bytes)
     first = groups.where(F.col(id_column) == F.col("component")).select(F.col(id_column).alias("_first"))
     rows = docs.select(F.col(id_column).alias("_id"), F.struct("*").alias("_doc"))
     kept = rows.join(first, F.col("_id") == F.col("_first"), "left_semi").dropDuplicates(["_id"])
