@@ -29,6 +29,7 @@ SEED = 3
 LEAST_WORDS = 8
 LEAST_SCORE = 7  # unrelated texts align by chance to a score of five or six
 BLOCK_WORDS = 1_000_000
+SLICE_CHARS = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,14 @@ def plain_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.replace_substring_regex(column, r"[^\pL\pM\pN]+", " "))
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in runs of whole rows with some megabytes of text, which bound a task's memory."""
+    for batch in batches:
+        upto = np.cumsum([len(text or "") for text in batch["_text"]])
+        for _, rows in batch.groupby(upto // SLICE_CHARS):
+            yield rows
+
+
 def index_items(ids: pd.Series, texts: pd.Series) -> Items:
     """The seeds of the items; those of under eight words are left out."""
     words, counts = plain_words(texts)
@@ -146,7 +155,7 @@ def _find_block(texts: DataFrame, items: DataFrame, least: float, total: int, id
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         holders = np.zeros(len(block.value.seeds), np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             _, _, _, seeds, doc = seeds_of(batch["_text"])
             once = np.unique(doc * len(holders) + seeds) if len(seeds) else seeds
             holders += np.bincount(once % max(1, len(holders)), minlength=len(holders))
@@ -161,7 +170,7 @@ def _find_block(texts: DataFrame, items: DataFrame, least: float, total: int, id
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         items = block.value
-        for batch in batches:
+        for batch in _slices(batches):
             words, ends, places, seeds, doc = seeds_of(batch["_text"])
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
             for d, i, low, high in _lines(items, weights, places, seeds, doc):

@@ -54,7 +54,10 @@ def word_hashes(texts: Iterable[str | None], lower: bool = False) -> tuple[np.nd
     """64-bit hashes of all words of all texts in order, and each text's number of words."""
     words, counts = split_words(texts, lower)
     known = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    return known[words.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64), counts
+    hashes = known[words.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64)
+    del words
+    pa.default_memory_pool().release_unused()  # workers live on and would keep the memory of the largest text
+    return hashes, counts
 
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
