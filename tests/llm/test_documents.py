@@ -141,6 +141,23 @@ def test_quality_rules(spark):
     assert cleaned(documents(spark, [])).count() == 0
 
 
+def test_near_copies_hold_their_lines_once(spark):
+    rng = random.Random(5)
+    lines = [prose(1000 + i, 12) for i in range(30)]
+    notice = "\n".join(prose(1100 + i, 20) for i in range(10))
+    rows = []
+    for i in range(200):  # one text with other words changed in each copy
+        copy = [line.split() for line in lines]
+        for _ in range(6):
+            rng.choice(copy)[rng.randrange(12)] = f"edit{i}"
+        rows.append((i, "\n".join(map(" ".join, copy)), "en", "host", 0))
+    # Pages of their own that are two thirds template.
+    rows += [(i, f"{notice}\n{prose(i, 100)}", "en", "host", 0) for i in range(300, 400)]
+    got = {r["doc_id"]: r["kept"] for r in judge(documents(spark, rows)).collect()}
+    assert all(got[i] for i in range(200))
+    assert not any(got[i] for i in range(300, 400))
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "en", ["a", "b", "c", None][min(3, i % 16)], 0) for i in range(3000)]
     docs = documents(spark, rows)

@@ -3,7 +3,9 @@
 Menus, notices and licence lines recur on many documents of one host. They are
 found by counting, per host, the distinct documents that hold a line; lines
 above the limits are removed, and a document that loses most of its words is
-rejected. Everything runs in Spark's own expressions.
+rejected. Near copies of a text share most lines because they are one text, so
+a group of them counts as one document. Everything runs in Spark's own
+expressions.
 """
 
 from __future__ import annotations
@@ -13,18 +15,25 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.components import components
 from tillroll.llm.scratch import stored
 from tillroll.llm.words import GAP, SPACES, word_count, words
 
 SYMBOLS = "#*$%&|<>"
 
+# Near copies: at least so many percent of the sampled three-word windows in common.
+SAMPLE = 64
+COPY_PERCENT = 85
+#: One for each lookup of near copies; orders the texts anew each time, so that each has other leaders.
+LOOKUPS = [0x1B873593CC9E2D51, 0x2545F4914F6CDD1D, 0x38495AB5E6546B64, 0x4CF5AD432745937F, 0x52DCE729A5CB1E37, 0x6A09E667F3BCC908]
+
 
 @dataclass(frozen=True)
 class LineRules:
     """Limits of the rules.
 
     A line is frequent when over ``min_documents`` distinct documents and over
-    ``host_share`` of the host's distinct documents hold it. Lines of more than
+    ``host_share`` of the host's distinct documents hold it; near copies are one. Lines of more than
     ``max_line_words`` words are passages, whose copies are a matter of
     deduplication, not templates. A document is rejected when it has fewer than
     ``min_words`` words, when over ``max_repeat_percent`` of its words stand in
@@ -59,8 +68,9 @@ def text_statistics(docs: DataFrame, id_column: str, text_column: str, host_colu
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words`` (words in
     three-word windows that occur twice or more), ``text_key`` (hash of the
-    text), ``row_key`` (hash of id, text and host) and ``lines`` (key and words of
-    each distinct line with a word). Null text counts as empty.
+    text), ``row_key`` (hash of id, text and host), ``lines`` (key and words of
+    each distinct line with a word) and ``sample`` (the smallest hashes of
+    three-word windows). Null text counts as empty.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     split = docs.select(
@@ -89,7 +99,7 @@ def text_statistics(docs: DataFrame, id_column: str, text_column: str, host_colu
     first, second, third = (F.slice("_words", F.lit(start), count) for start in (1, 2, 3))
     pairs = F.zip_with(first, second, lambda a, b: F.xxhash64(a, b))
     windows = hashed.withColumn("_windows", F.zip_with(pairs, third, lambda a, b: F.xxhash64(a, b))).drop("_words")
-    ordered = windows.withColumn(
+    ordered = windows.withColumn("sample", F.slice(F.sort_array(F.array_distinct("_windows")), 1, SAMPLE)).withColumn(
         "_windows",
         F.when(
             F.size(F.array_distinct("_windows")) < F.size("_windows"),
@@ -119,15 +129,50 @@ def text_statistics(docs: DataFrame, id_column: str, text_column: str, host_colu
     return repeated.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("bigint")).drop("_windows")
 
 
+def near_copies(texts: DataFrame) -> DataFrame:
+    """(node, component) for each of the ``texts`` (node, host, sample) that has near copies on its host.
+
+    Every lookup puts texts together whose samples have the same four smallest
+    hashes in a new order, and compares each with one leader. Pages that share
+    a long template may meet there too, but differ in the rest of their samples.
+    """
+
+    def lookup(order: int) -> Column:
+        smallest = F.slice(F.sort_array(F.transform("sample", lambda window: F.xxhash64(window, F.lit(order)))), 1, 4)
+        return F.struct(F.xxhash64("host", F.lit(order), smallest).alias("key"), F.lit(order).alias("order"))
+
+    keys = F.array(*map(lookup, LOOKUPS))
+    places = texts.where(F.size("sample") > 0).select("node", F.explode(keys).alias("_at")).select("node", "_at.*")
+    places = stored(places, "lookups")
+    rank = F.col("node").bitwiseXOR(F.col("order"))
+    leaders = places.groupBy(F.col("key").alias("_key")).agg(F.min(rank).alias("_first"), F.max(rank).alias("_last"))
+    leaders = stored(leaders.where("_first < _last").select("_key", "_first"), "leaders")
+    pairs = (
+        places.join(leaders, F.col("key") == F.col("_key"))
+        .select(F.col("node").alias("a"), F.col("_first").bitwiseXOR(F.col("order")).alias("b"))
+        .where("a <> b").distinct()
+    )
+    left = texts.select(F.col("node").alias("a"), F.col("sample").alias("_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("sample").alias("_b"))
+    both = stored(pairs.join(left, "a"), "pairs").join(right, "b")
+    common = F.size(F.array_intersect("_a", "_b"))
+    return components(both.where(100 * common >= COPY_PERCENT * F.greatest(F.size("_a"), F.size("_b"))).select("a", "b"))
+
+
 def frequent_lines(measured: DataFrame, rules: LineRules) -> DataFrame:
-    """(host, key) of the lines above the limits. Exact copies of a document count once."""
-    distinct = measured.dropDuplicates(["host", "text_key"]).select("host", "lines")
-    hosts = distinct.groupBy("host").agg(F.count(F.lit(1)).alias("_documents"))
+    """(host, key) of the lines above the limits. Exact and near copies of a document count once."""
+    texts = measured.dropDuplicates(["host", "text_key"])
+    texts = stored(texts.select(F.xxhash64("host", "text_key").alias("text"), "host", "sample", "lines"), "texts")
+    copies = near_copies(texts.withColumnRenamed("text", "node"))
+    distinct = texts.join(copies, F.col("text") == F.col("node"), "left").select(
+        "host", "lines", F.coalesce("component", "text").alias("group")
+    )
+    hosts = distinct.groupBy("host").agg(F.count_distinct("group").alias("_documents"))
     lines = (
-        distinct.select("host", F.explode("lines").alias("line"))
+        distinct.select("host", "group", F.explode("lines").alias("line"))
         .where(F.col("line.words") <= rules.max_line_words)
         .groupBy("host", F.col("line.key").alias("key"))
-        .agg(F.count(F.lit(1)).alias("_holders"))
+        .agg(F.count_distinct("group").alias("_holders"))
         .where(F.col("_holders") > rules.min_documents)
     )
     limit = F.col("_documents") * F.lit(rules.host_share)
@@ -165,7 +210,7 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), id_column: str = "doc
     )
     depleted = 100 * F.coalesce("_lost", F.lit(0)) > rules.max_lost_percent * F.col("n_words")
     return (
-        measured.drop("lines", "text_key")
+        measured.drop("lines", "text_key", "sample")
         .join(lost, F.col("row_key") == F.col("_key"), "left")
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & ~depleted)
