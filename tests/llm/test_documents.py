@@ -104,6 +104,17 @@ def test_a_quarter_of_the_words_may_be_changed(spark):
     assert {(r["doc_id"], r["item_id"]) for r in find_items(documents(spark, rows + clean), table).collect()} == {(i, i) for i in edited}
 
 
+def test_excerpts_of_long_items_are_found(spark):
+    item = prose(650, 300).split()
+    parts = {1: item[100:210], 2: item[:30], 3: item[270:], 4: item[50:65]}
+    rows = [(i, f"{prose(i, 400)} {' '.join(part)} {prose(i + 9, 90)}", "en", "a", 0) for i, part in parts.items()]
+    rows += [(i, prose(i, 900), "en", "a", 0) for i in range(20, 60)]
+    table = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    got = {r["doc_id"]: (r["start"], r["end"]) for r in find_items(documents(spark, rows), table).collect()}
+    assert set(got) == {1, 2, 3}
+    assert got[1][0] <= 400 and got[1][1] >= 510
+
+
 def test_a_passage_in_every_document_is_found(spark):
     item = prose(601, 12)
     rows = documents(spark, [(i, f"{prose(i, 20)} {item}", "en", "a", 0) for i in range(30)])

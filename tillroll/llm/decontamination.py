@@ -28,6 +28,7 @@ from tillroll.llm.words import inside, sequence_hashes, word_hashes
 SEED = 3
 LEAST_WORDS = 8
 LEAST_SCORE = 7  # unrelated texts align by chance to a score of five or six
+EXCERPT_SCORE = 25  # so many words in a row are no chance, however long the item is
 BLOCK_WORDS = 1_000_000
 SLICE_CHARS = 2 << 20
 
@@ -128,7 +129,8 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.4, id_column:
     Similarity is 1 for a full copy, and less by two words for each word that is
     changed and by at least one for each that is added or left out, as a share of
     the item's words; ``least`` of it must be reached, and a score of seven words
-    also where an item is short. ``start`` and ``end`` number
+    also where an item is short. A score of 25 words is enough for an item of any
+    length, so excerpts of long ones are found. ``start`` and ``end`` number
     the words of the best passage, counted without punctuation. Items of under
     eight words say too little to be searched. Null texts hold nothing.
     """
@@ -177,7 +179,7 @@ def _find_block(texts: DataFrame, items: DataFrame, least: float, total: int, id
                 item, begin = items.words[i], ends[d - 1] if d else 0
                 start = max(begin, low - len(item) // 2)
                 passage = words[start : min(ends[d], high + len(item) + len(item) // 2)]
-                enough = max(least, LEAST_SCORE / len(item))
+                enough = min(max(least, LEAST_SCORE / len(item)), EXCERPT_SCORE / len(item))
                 if np.isin(item, passage).mean() >= enough:
                     score, first, last = align(item, passage)
                     if score >= enough and score > best.get((d, i), (0.0,))[0]:
