@@ -169,6 +169,12 @@ def test_near_copies_hold_their_lines_once(spark):
     assert not any(got[i] for i in range(300, 400))
 
 
+def test_long_notices_are_removed_too(spark):
+    notice = prose(1200, 30)
+    rows = [(i, f"{prose(i, 70)}\n{notice}", "en", "host", 0) for i in range(30)]
+    assert {r["doc_id"]: r["text"] for r in cleaned(documents(spark, rows)).collect()} == {i: prose(i, 70) for i in range(30)}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "en", ["a", "b", "c", None][min(3, i % 16)], 0) for i in range(3000)]
     docs = documents(spark, rows)

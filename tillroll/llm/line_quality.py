@@ -33,17 +33,14 @@ class LineRules:
     """Limits of the rules.
 
     A line is frequent when over ``min_documents`` distinct documents and over
-    ``host_share`` of the host's distinct documents hold it; near copies are one. Lines of more than
-    ``max_line_words`` words are passages, whose copies are a matter of
-    deduplication, not templates. A document is rejected when it has fewer than
-    ``min_words`` words, when over ``max_repeat_percent`` of its words stand in
-    repeated three-word windows, or when over ``max_lost_percent`` of its words
-    are in frequent lines.
+    ``host_share`` of the host's distinct documents hold it; near copies are one.
+    A document is rejected when it has fewer than ``min_words`` words, when over
+    ``max_repeat_percent`` of its words stand in repeated three-word windows, or
+    when over ``max_lost_percent`` of its words are in frequent lines.
     """
 
     min_documents: int = 10
     host_share: float = 0.01
-    max_line_words: int = 25
     min_words: int = 50
     max_repeat_percent: int = 50
     max_lost_percent: int = 50
@@ -170,7 +167,6 @@ def frequent_lines(measured: DataFrame, rules: LineRules) -> DataFrame:
     hosts = distinct.groupBy("host").agg(F.count_distinct("group").alias("_documents"))
     lines = (
         distinct.select("host", "group", F.explode("lines").alias("line"))
-        .where(F.col("line.words") <= rules.max_line_words)
         .groupBy("host", F.col("line.key").alias("key"))
         .agg(F.count_distinct("group").alias("_holders"))
         .where(F.col("_holders") > rules.min_documents)
