@@ -175,6 +175,15 @@ def test_long_notices_are_removed_too(spark):
     assert {r["doc_id"]: r["text"] for r in cleaned(documents(spark, rows)).collect()} == {i: prose(i, 70) for i in range(30)}
 
 
+def test_every_occurrence_of_a_frequent_line_is_lost(spark):
+    menu, notice = prose(1300, 20), prose(1301, 20)
+    rows = [(i, f"{menu}\n{prose(i, 70)}\n{notice}", "en", "host", 0) for i in range(30)]
+    rows += [(40, f"{menu}\n{prose(40, 42)}\n{notice}\n{menu}", "en", "host", 0)] * 2
+    rows += [(41, f"{menu}\n{prose(41, 62)}\n{notice}", "en", "host", 0)] * 2
+    got = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in judge(documents(spark, rows)).collect()}
+    assert got == {i: (False, i != 40) for i in [*range(30), 40, 41]}
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), "en", ["a", "b", "c", None][min(3, i % 16)], 0) for i in range(3000)]
     docs = documents(spark, rows)

@@ -65,8 +65,8 @@ def text_statistics(docs: DataFrame, id_column: str, text_column: str, host_colu
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_dup_lines`` (lines equal to an earlier one), ``n_repeat_words`` (words in
     three-word windows that occur twice or more), ``text_key`` (hash of the
-    text), ``row_key`` (hash of id, text and host), ``lines`` (key and words of
-    each distinct line with a word) and ``sample`` (the smallest hashes of
+    text), ``row_key`` (hash of id, text and host), ``lines`` (key, words and
+    position of each line with a word) and ``sample`` (the smallest hashes of
     three-word windows). Null text counts as empty.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -85,8 +85,9 @@ def text_statistics(docs: DataFrame, id_column: str, text_column: str, host_colu
         n.cast("bigint").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
-        F.array_distinct(
-            F.transform("_lines", lambda line: F.struct(_line_key(line).alias("key"), word_count(line).alias("words")))
+        F.transform(
+            "_lines",
+            lambda line, at: F.struct(_line_key(line).alias("key"), word_count(line).alias("words"), at.alias("at")),
         ).alias("lines"),
         F.transform("_words", lambda word: F.xxhash64(word)).alias("_words"),
     )
@@ -197,7 +198,7 @@ def judge(docs: DataFrame, rules: LineRules = LineRules(), id_column: str = "doc
         .agg(F.collect_set("line").alias("_lines"))  # of one document
         .select(
             "_key",
-            F.col("_lines.key").alias("frequent"),
+            F.array_distinct("_lines.key").alias("frequent"),
             F.aggregate("_lines", F.lit(0).cast("bigint"), lambda total, line: total + line["words"]).alias("_lost"),
         )
     )
