@@ -42,6 +42,19 @@ def test_lines_know_their_part_of_the_page():
     assert text_lines(None) == text_lines("") == text_lines("<p> </p>") == []
 
 
+def test_labels_do_not_put_the_article_aside():
+    for page in (
+        '<article style="overflow:hidden"><p>text</article>',
+        '<div aria-hidden="false"><article><p>text</article></div>',
+        '<main><article class="post category-social"><p>text</article></main>',
+        '<div class="content-with-sidebar"><article><p>text</article><div class="comments"><article><p>no</article></div></div>',
+    ):
+        assert [line for line, part in text_lines(page) if part == BODY] == ["text"]
+    assert text_lines("<article hidden><p>text</article>") == [("text", ASIDE)]
+    beside = '<div class="sidebar"><article><p>short</article></div><p>a longer text'
+    assert text_lines(beside) == [("short", ASIDE), ("a longer text", OPEN)]
+
+
 def test_shared_lines_go(spark):
     def page(*lines):
         return "<body>" + "".join(f"<div>{line}</div>" for line in lines)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 #: What a line is: left out with its menu, form or notice; text whose standing is open; body text of the article.
 ASIDE, OPEN, BODY = 0, 1, 2
@@ -15,7 +15,8 @@ TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>=]|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)>",
     re.DOTALL | re.IGNORECASE,
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|itemprop)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+LABELS = ("class", "id", "role", "itemprop")
 
 #: Elements that do not end a line of text.
 INLINE = set(
@@ -42,16 +43,24 @@ class _Open:
     aside: bool
     article: bool
     textual: bool
+    #: Where the blocks around begin that are aside by their labels alone; None if one is aside for another reason.
+    labelled: tuple[int, ...] | None = ()
 
 
-def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def _is_outside(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether the element is no main text whatever its labels say."""
     if tag in OUTSIDE or tag == "header" and not in_article:
         return True
+    return "hidden" in attributes.lower() and any(name.lower() == "hidden" for name, *_ in ATTRIBUTE.findall(attributes))
+
+
+def _is_labelled(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role names the element as page furniture."""
     if tag in ("html", "body", "main"):
         return False
     for name, *values in ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden":
-            return True
+        if name.lower() not in LABELS:
+            continue
         for label in "".join(values).split():
             parts = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label)
             if parts and parts[0] not in ("has", "no", "with") and not FURNITURE.isdisjoint(p.lower() for p in parts):
@@ -63,12 +72,27 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
     """(text, part) of every block of text in page order, white space reduced to single spaces.
 
     If the page has an article (else a main element), text outside it is ASIDE,
-    and text in its paragraphs, headings, lists and tables is BODY.
+    and text in its paragraphs, headings, lists and tables is BODY. Labels never
+    put the page's article aside, neither its own nor those of a block around it.
     """
+    lines, wrappers = _read(page or "", frozenset())
+    if wrappers:  # all articles stand in blocks that are labelled as furniture
+        least = min(map(len, wrappers))
+        nearest = [w for w in wrappers if len(w) == least]
+        inner, _ = _read(page or "", frozenset(at for w in nearest for at in w))
+        outside, inside = (sum(len(line) for line, part in found if part != ASIDE) for found in (lines, inner))
+        if not outside or len(nearest) == 1 and inside > outside:
+            return inner
+    return lines
+
+
+def _read(page: str, plain: frozenset[int]) -> tuple[list[tuple[str, int]], list[tuple[int, ...]]]:
+    """The lines, and if no article was found, the labelled blocks around each; labels of blocks at ``plain`` do not count."""
     lines: list[tuple[str, int, bool]] = []
     text: list[str] = []
     stack = [_Open("", False, False, False)]
     found = {"article": False, "main": False}
+    wrappers: list[tuple[int, ...]] = []
 
     def end_line() -> None:
         line = " ".join(html.unescape("".join(text)).split())
@@ -77,7 +101,6 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
             top = stack[-1]
             lines.append((line, ASIDE if top.aside else BODY if top.textual else OPEN, top.article))
 
-    page = page or ""
     at = 0
     for token in TOKEN.finditer(page):
         text.append(page[at : token.start()])
@@ -91,10 +114,10 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
         if tag in EMPTY:
             text.append(" ")
             continue
-        if tag in INLINE and (closing or not _is_furniture(tag, attributes, True)):
+        if tag in INLINE and (closing or not (_is_outside(tag, attributes, True) or _is_labelled(tag, attributes))):
             if not closing or all(o.tag != tag for o in stack):
                 if not closing and any(o.tag == tag for o in stack):
-                    stack.append(_Open(tag, stack[-1].aside, stack[-1].article, stack[-1].textual))
+                    stack.append(replace(stack[-1], tag=tag))
                 continue
         end_line()
         if closing:
@@ -106,13 +129,19 @@ def text_lines(page: str | None) -> list[tuple[str, int]]:
         if stack[-1].tag in LOOSE and (stack[-1].tag == tag or stack[-1].tag == "p"):
             stack.pop()
         above = stack[-1]
-        aside = above.aside or _is_furniture(tag, attributes, above.article)
+        outside = _is_outside(tag, attributes, above.article)
+        own = tag == "article" and all(o.tag != "article" for o in stack)
+        labelled = not own and token.start() not in plain and _is_labelled(tag, attributes)
+        around = None if outside or above.labelled is None else above.labelled + (token.start(),) * labelled
+        aside = above.aside or outside or labelled
         article = above.article or tag in found
         if tag in found and not aside:
             found[tag] = True
-        stack.append(_Open(tag, aside, article, above.textual or tag in TEXTUAL))
+        elif tag in found and around and not above.article:
+            wrappers.append(around)
+        stack.append(_Open(tag, aside, article, above.textual or tag in TEXTUAL, around))
     text.append(page[at:])
     end_line()
     if any(found.values()):
-        return [(line, part if inside else ASIDE) for line, part, inside in lines]
-    return [(line, min(part, OPEN)) for line, part, _ in lines]
+        return [(line, part if inside else ASIDE) for line, part, inside in lines], []
+    return [(line, min(part, OPEN)) for line, part, _ in lines], wrappers
