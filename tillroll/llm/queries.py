@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (
     decontamination,
+    infilling,
     line_quality,
     main_text,
     mixing,
@@ -87,3 +88,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a passage of a benchmark item, with the item and where its words stand."""
     return decontamination.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut to train filling in its middle, with digests of the result and of the text read back from it."""
+    cut = infilling.fill_in_middle(_table(spark, data_dir, "documents"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256")
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
