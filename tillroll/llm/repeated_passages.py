@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tillroll.llm.occurrences import CHUNK_BYTES, Counted, with_occurrences
+from tillroll.llm.occurrences import CHUNK_BYTES, Counted, Keyed, with_occurrences
 from tillroll.llm.words import inside, sequence_hashes, word_hashes
 
 WINDOW = 35
@@ -33,9 +33,9 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW, id_column: str = "doc
     """
     id_type = docs.schema[id_column].dataType.simpleString()
 
-    def edges(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        hashes, lengths = word_hashes(texts)
-        return sequence_hashes(hashes, window)[inside(lengths, window)], np.maximum(lengths - window + 1, 0)
+    def edges(frame: pd.DataFrame) -> Keyed:
+        hashes, lengths = word_hashes(frame[text_column])
+        return Keyed(sequence_hashes(hashes, window)[inside(lengths, window)], np.maximum(lengths - window + 1, 0))
 
     def cut(frame: pd.DataFrame, counted: Counted) -> pd.DataFrame:
         rows = []

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
-from tillroll.llm.occurrences import CHUNK_BYTES, Counted, with_occurrences
+from tillroll.llm.occurrences import CHUNK_BYTES, Counted, Keyed, with_occurrences
 from tillroll.llm.scratch import stored
 from tillroll.llm.words import inside, sequence_hashes, word_hashes
 
@@ -81,7 +81,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
 
     indexed = stored(
         with_occurrences(
-            docs.select(id_column, text_column), text_column, lambda texts: shingle_hashes(texts, words), index,
+            docs.select(id_column, text_column), text_column, lambda frame: Keyed(*shingle_hashes(frame[text_column], words)), index,
             f"`{id_column}` {id_type}, n bigint, name binary, alone int, lists array<bigint>, shingles array<bigint>",
             id_column, chunk_bytes,
         ),
