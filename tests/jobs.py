@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.plans import audits, cleaning, estimates, extracts, publishing, reports, streams
+from tillroll.plans import audits, cleaning, estimates, extracts, publishing, refresh, repairs, reports, streams
 
 JOBS = {
     "sales_scan": cleaning.sales_scan,
@@ -21,6 +21,10 @@ JOBS = {
     "extract_file_summary": extracts.extract_file_summary,
     "late_extract_lines": extracts.late_extract_lines,
     "late_rows_by_month": extracts.late_rows_by_month,
+    "annual_totals_restated": extracts.annual_totals_restated,
+    "sales_report_refresh": refresh.sales_report_refresh,
+    "harmonised_sales": repairs.harmonised_sales,
+    "completed_sales": repairs.completed_sales,
     "quarantine_summary": extracts.quarantine_summary,
     "annual_sales_report": publishing.annual_sales_report_published,
     "annual_profit_report": publishing.annual_profit_report_published,

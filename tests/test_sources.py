@@ -80,10 +80,27 @@ def test_files_of_one_table_must_agree(spark, scratch):
     whole.coalesce(1).write.mode("append").parquet(f"{scratch}/ac")
     for table in ("ab", "ac"):
         with pytest.raises(SchemaMismatchError):
-            read_sales(spark, f"{scratch}/{table}")
+            read_sales(spark, f"{scratch}/{table}", every_file=True)
     whole.repartition(3).write.parquet(f"{scratch}/same")
     whole.coalesce(1).write.mode("append").parquet(f"{scratch}/same")
-    assert read_sales(spark, f"{scratch}/same").count() == 2
+    # A column may well be empty throughout a file that has it.
+    sales(spark, [sale(State=None)]).coalesce(1).write.mode("append").parquet(f"{scratch}/same")
+    assert read_sales(spark, f"{scratch}/same", every_file=True).count() == 3
+
+
+def test_files_are_checked_where_only_spark_can_read_them(spark, scratch):
+    from tillroll.plans.cleaning import sales_scan
+
+    # A mount that exists in Hadoop's settings alone.
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./data", f"file:{scratch}")
+    for name, second in (("good", sale(Year=2015)), ("bad", None)):
+        rows = sales(spark, [sale()])
+        rows.write.parquet(f"{scratch}/{name}/sale_records.parquet")
+        rows = sales(spark, [second]) if second else rows.drop("Revenue")
+        rows.write.mode("append").parquet(f"{scratch}/{name}/sale_records.parquet")
+    assert sales_scan(spark, "viewfs://shop/data/good", f"{scratch}/raw").count() == 2
+    with pytest.raises(SchemaMismatchError, match="Revenue"):
+        sales_scan(spark, "viewfs://shop/data/bad", f"{scratch}/raw")
 
 
 def test_csv_keeps_quotation_marks(spark, scratch):

@@ -27,6 +27,12 @@ def month_from_name(month: Column | str) -> Column:
     return F.try_element_at(names, F.lower(F.trim(m, F.lit(_BLANKS))))
 
 
+def month_name(month: Column) -> Column:
+    """English name of a month number, such as ``November``."""
+    names = [name.capitalize() for name in list(MONTH_NUMBERS)[:12]]
+    return F.get(F.array(*map(F.lit, names)), month - 1)
+
+
 def purchase_day(day: Column | str = "Day", month: Column | str = "Month", year: Column | str = "Year") -> Column:
     """The calendar date ``day month-name year``, NULL if a part is NULL or unknown or the date does not exist."""
     d = F.col(day) if isinstance(day, str) else day

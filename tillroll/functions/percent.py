@@ -21,17 +21,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def percent_hundredths(numerator: Column | str, denominator: Column | str) -> Column:
-    """``numerator / denominator x 100`` in whole hundredths (bigint), exact, half away from zero."""
+def quotient_hundredths(numerator: Column | str, denominator: Column | str, times: int = 1) -> Column:
+    """``numerator / denominator x times`` in whole hundredths, exact, half away from zero; NULL for a zero divisor."""
     n, d = _col(numerator), _col(denominator)
     # Decimal factors, so that large whole-number totals cannot overflow.
-    scale, two = F.lit(20000).cast("decimal(5,0)"), F.lit(2).cast("decimal(1,0)")
+    scale, two = F.lit(200 * times).cast(f"decimal({len(str(200 * times))},0)"), F.lit(2).cast("decimal(1,0)")
     # Spark's ``div``: exact integral division, also for decimals.
     magnitude = F.call_function("div", F.abs(n) * scale + F.abs(d), F.abs(d) * two)
     sign = F.signum(n).cast("int") * F.signum(d).cast("int")
     return F.when(d != 0, magnitude * sign)
 
 
+def percent_hundredths(numerator: Column | str, denominator: Column | str) -> Column:
+    """``numerator / denominator x 100`` in whole hundredths (bigint), exact, half away from zero."""
+    return quotient_hundredths(numerator, denominator, 100)
+
+
 def percent(numerator: Column | str, denominator: Column | str) -> Column:
     """The percentage as ``decimal(18,2)``; NULL for a NULL input or a zero divisor."""
     return (percent_hundredths(numerator, denominator).cast("decimal(20,0)") / 100).cast(PERCENT)

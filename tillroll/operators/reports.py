@@ -7,10 +7,10 @@ report's columns, in the report's order.  None of them collects data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.percent import percent, percent_label
+from tillroll.functions.percent import percent, percent_label, quotient_hundredths
 from tillroll.operators.aggregates import (
     segment,
     side_by_side,
@@ -324,6 +324,49 @@ def annual_totals_growth(clean: DataFrame) -> DataFrame:
     )
 
 
+def profit_change_drivers(clean: DataFrame) -> DataFrame:
+    """Each product's yearly profit change, split into what volume, prices and costs did.
+
+    The year before is the latest one with sales of any product. Prices and
+    costs are judged at this year's volume: revenue against what the units sold
+    would have brought at last year's prices, and costs likewise. Whatever is
+    left is volume, so a new or dropped product's change is all volume.
+    """
+    kept = clean.where("Year is not null and Total_Profit is not null")
+    yearly = sums(kept, ["Year", "Product"], {"Q": QTY, "R": REVENUE, "C": "Total_Cost"})
+    years = yearly.select("Year").distinct().withColumns({
+        "_before": F.lag("Year").over(Window.orderBy("Year")), "_next": F.lead("Year").over(Window.orderBy("Year")),
+    })
+    # Each row counts in its own year and as the year before of the next one, which saves a full outer join.
+    sides = F.array(
+        F.struct(F.when(F.col("_before").isNotNull(), F.col("Year")).alias("year"), F.lit(False).alias("old")),
+        F.struct(F.col("_next").alias("year"), F.lit(True).alias("old")),
+    )
+    both = yearly.join(years, "Year").withColumn("s", F.explode(sides)).where("s.year is not null")
+    zero = F.lit(0)
+    totals = both.groupBy(F.col("s.year").alias("Year"), "Product").agg(*(
+        F.sum(F.when(F.col("s.old") == old, F.col(c)).otherwise(zero)).cast("decimal(28,0)").alias(f"{c}{suffix}")
+        for c in "QRC" for old, suffix in ((False, ""), (True, "0"))
+    ))
+
+    def at_old_rate(total: str) -> Column:
+        # Units are cut to the digits of a bigint, so that their product with a total stays exact.
+        hundredths = quotient_hundredths(F.col(total).cast("decimal(19,0)") * F.col("Q").cast("decimal(18,0)"), "Q0")
+        return hundredths.cast("decimal(26,0)") / 100
+
+    money = "decimal(28,2)"
+    effects = totals.withColumns({
+        "Profit": (F.col("R") - F.col("C")).cast("decimal(28,0)"),
+        "Profit_Change": (F.col("R") - F.col("C") - F.col("R0") + F.col("C0")).cast(money),
+        "Price_Effect": F.coalesce((F.col("R") - at_old_rate("R0")).cast(money), F.lit(0).cast(money)),
+        "Cost_Effect": F.coalesce((at_old_rate("C0") - F.col("C")).cast(money), F.lit(0).cast(money)),
+    })
+    volume = (F.col("Profit_Change") - F.col("Price_Effect") - F.col("Cost_Effect")).cast(money)
+    return effects.select(
+        "Year", "Product", "Profit", "Profit_Change", volume.alias("Volume_Effect"), "Price_Effect", "Cost_Effect"
+    )
+
+
 def cumulative_annual_profit(clean: DataFrame) -> DataFrame:
     """Yearly profit and the running total of profit from the first year on."""
     yearly = sums(clean.where(F.col("Year").isNotNull()), ["Year"], {"Annual_Profit": PROFIT})

@@ -26,12 +26,13 @@ from tillroll.sources.sales import read_sales, read_written, write_table
 def sales_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Read the raw sales table with its declared schema and persist it as the raw table for later jobs.
 
+    Every file of the source must have that schema; later jobs rely on it.
     Returns the persisted table.  Without ``out_dir`` it goes below the
     session's shared folder.
     """
     source = table_path(data_dir, SALES_TABLE) if fmt == "parquet" else data_dir
     out = out_dir or f"{job_folder(spark, 'sales_scan', source)}/raw_sales"
-    write_table(read_sales(spark, source, fmt), out)
+    write_table(read_sales(spark, source, fmt, every_file=True), out)
     return read_written(spark, out, RAW_SCHEMA)
 
 

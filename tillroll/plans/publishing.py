@@ -53,7 +53,7 @@ def report_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None
     return read_report(spark, sales_path, SALES_REPORT_SCHEMA).orderBy("Year")
 
 
-def _publish(spark: SparkSession, report: DataFrame, view: str, out: str, name: str, database: str | None) -> DataFrame:
+def publish(spark: SparkSession, report: DataFrame, view: str, out: str, name: str, database: str | None) -> DataFrame:
     """Compute a report once into a small table, then serve its view and its report file from that table.
 
     The report is a few rows; storing it means the sales rows are aggregated
@@ -80,7 +80,7 @@ def annual_sales_report_published(
     """
     out = out_dir or job_folder(spark, "annual_sales_report", data_dir)
     report = r.annual_sales_report(clean(spark, data_dir), age_bands(spark, data_dir))
-    return _publish(spark, report, SALES_VIEW, out, "annual_sales_report", database)
+    return publish(spark, report, SALES_VIEW, out, "annual_sales_report", database)
 
 
 def annual_profit_report_published(
@@ -92,7 +92,7 @@ def annual_profit_report_published(
     """
     out = out_dir or job_folder(spark, "annual_profit_report", data_dir)
     report = r.annual_profit_report(clean(spark, data_dir), age_bands(spark, data_dir))
-    return _publish(spark, report, PROFIT_VIEW, out, "annual_profit_report", database)
+    return publish(spark, report, PROFIT_VIEW, out, "annual_profit_report", database)
 
 
 def report_views(spark: SparkSession, data_dir: str) -> DataFrame:

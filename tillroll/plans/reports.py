@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.operators import customers
 from tillroll.operators import reports as r
-from tillroll.plans.tables import age_bands, clean
+from tillroll.plans.tables import age_bands, clean, raw_sales
 from tillroll.schema import ADULTS, YOUTH
 
 
@@ -227,3 +228,23 @@ def top_products_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most sold products of each country."""
     return r.top_products_by_country(clean(spark, data_dir))
+
+
+def profit_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's profit change by product, split into volume, price and cost effects."""
+    return r.profit_change_drivers(clean(spark, data_dir))
+
+
+def customer_segment_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer segments ranked by profit within each year, from single traits to all three combined."""
+    return customers.segment_ranking(clean(spark, data_dir))
+
+
+def product_target_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's units by age group, and the group that prefers it most."""
+    return customers.product_target_groups(clean(spark, data_dir), age_bands(spark, data_dir))
+
+
+def customer_trait_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each customer trait goes with what customers buy."""
+    return customers.trait_relevance(raw_sales(spark, data_dir))

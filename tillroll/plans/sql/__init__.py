@@ -6,12 +6,13 @@ Each ``NAME.sql`` file beside this module states in plain SQL what the job
 Spark plans (window functions and joins where the jobs aggregate and pivot)
 so that comparing the two tests both.
 
-Files share three pieces of text, substituted by :func:`reference_sql`:
+Files share some pieces of text, substituted by :func:`reference_sql`:
 
 * ``{clean_sales}``: the clean table as a query (the text of ``clean_sales.sql``);
 * ``{purchase_day}``: the purchase-date expression over ``Day``, ``Month`` and ``Year``;
 * ``{parsed_lines}``: the data lines of ``extract_lines`` with their typed
-  fields and a ``readable`` flag (the text of ``_parsed_lines.sql``).
+  fields and a ``readable`` flag (the text of ``_parsed_lines.sql``);
+* ``{annual_sales_report}`` and ``{annual_profit_report}``: those reports as queries.
 
 and two macros whose arguments must not contain commas or parentheses:
 
@@ -77,6 +78,8 @@ def reference_sql(name: str) -> str | None:
         return None
     text = path.read_text()
     pieces = {
+        "{annual_sales_report}": lambda: (HERE / "annual_sales_report.sql").read_text(),
+        "{annual_profit_report}": lambda: (HERE / "annual_profit_report.sql").read_text(),
         "{clean_sales}": lambda: (HERE / "clean_sales.sql").read_text(),
         "{parsed_lines}": lambda: (HERE / "_parsed_lines.sql").read_text(),
     }

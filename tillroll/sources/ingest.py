@@ -7,8 +7,9 @@ delivery may arrive in several parts; lines of other deliveries never do.
 A load writes the parsed lines once, below ``lines/load_id=.../readable=...``,
 and then enters its files in the ledger. Readers take only loads that the ledger
 names, so a load that stops half-way leaves nothing visible, and its lines are
-loaded again by the next run. The load id is computed from the lines, so the
-repeated load replaces the unfinished one.
+loaded again by the next run. Loads are numbered by the ledger, so the repeated
+load has the unfinished one's number and replaces it. One loader at a time may
+write to a folder.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
-from tillroll.sources.extract import LINE_KEY, distinct_lines, parse_lines
+from tillroll.sources.extract import distinct_lines, parse_lines
 
 LEDGER = "loaded_files"
 LINES = "lines"
@@ -41,7 +42,7 @@ LOADED_SCHEMA = T.StructType([
 ])
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def stored_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, empty before the first load; any other failure to read it is an error."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -51,18 +52,14 @@ def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _write_load(df: DataFrame, path: str, load_id: str, *partitions: str) -> None:
-    (
-        df.withColumn("load_id", F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load_id", *partitions)
-        .parquet(path)
-    )
+def _write_load(df: DataFrame, table: str, load_id: str, *partitions: str) -> str:
+    path = f"{table}/load_id={load_id}"
+    df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+    return path
 
 
 def _ledger(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _stored(spark, f"{out_dir}/{LEDGER}", LEDGER_SCHEMA)
+    return stored_or_empty(spark, f"{out_dir}/{LEDGER}", LEDGER_SCHEMA)
 
 
 def loaded_files(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -72,7 +69,7 @@ def loaded_files(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _committed(spark: SparkSession, out_dir: str) -> DataFrame:
     loads = _ledger(spark, out_dir).select("load_id").distinct()
-    return _stored(spark, f"{out_dir}/{LINES}", LOADED_SCHEMA).join(loads, "load_id", "left_semi")
+    return stored_or_empty(spark, f"{out_dir}/{LINES}", LOADED_SCHEMA).join(loads, "load_id", "left_semi")
 
 
 def new_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
@@ -93,22 +90,29 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, out_dir: str) -> str
     ``received_at``, ``line``). The batch job and the streaming loader share
     one ledger and never load a line twice.
     """
-    fresh = new_lines(spark, lines, out_dir)
-    key = fresh.select(*LINE_KEY).distinct().agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*LINE_KEY)).alias("h")).first()
-    if not key["n"]:
+    load_id = f"{_ledger(spark, out_dir).select('load_id').distinct().count():08d}"
+    fresh = distinct_lines(new_lines(spark, lines, out_dir))
+    # Headers are stored too: they are all that some files have, and the ledger names those as well.
+    written = _write_load(parse_lines(fresh, headers=True), f"{out_dir}/{LINES}", load_id, "readable")
+    files = spark.read.schema(LOADED_SCHEMA).parquet(written).select("file_name", "received_at")
+    if files.isEmpty():
         return None
-    load_id = f"{key['n']}-{key['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
-    _write_load(parse_lines(distinct_lines(fresh)), f"{out_dir}/{LINES}", load_id, "readable")
-    _write_load(fresh.select("file_name", "received_at").distinct(), f"{out_dir}/{LEDGER}", load_id)
+    _write_load(files.distinct(), f"{out_dir}/{LEDGER}", load_id)
     return load_id
 
 
-def loaded_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All committed raw sale rows with their ``file_name`` and ``line_no``."""
-    return _committed(spark, out_dir).where("readable").select(*RAW_COLUMNS, "file_name", "line_no")
+def load_ids(spark: SparkSession, out_dir: str) -> list[str]:
+    """The committed loads, oldest first; one for each run that found something new."""
+    return sorted(row["load_id"] for row in _ledger(spark, out_dir).select("load_id").distinct().collect())
+
+
+def loaded_rows(spark: SparkSession, out_dir: str, loads: list[str] | None = None) -> DataFrame:
+    """All committed raw sale rows, or those of some ``loads``, with their ``file_name`` and ``line_no``."""
+    rows = _committed(spark, out_dir).where("readable")
+    return (rows if loads is None else rows.where(F.col("load_id").isin(loads))).select(*RAW_COLUMNS, "file_name", "line_no")
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """All committed unreadable lines as delivered, with the first check that each fails."""
-    lines = _committed(spark, out_dir).where("not readable")
+    lines = _committed(spark, out_dir).where("not readable and line_no > 1")
     return lines.select("file_name", "line_no", "received_at", "line", "reject_reason")

@@ -8,11 +8,7 @@ NULLs, and CSV would turn a misplaced column into wrong values).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-import pyarrow.parquet as pq
-from pyarrow import fs
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,35 +57,41 @@ def check_schema(found: T.StructType, expected: T.StructType, what: str) -> None
     raise SchemaMismatchError(f"{what} does not match its declared schema: " + "; ".join(problems))
 
 
-def check_files(spark: SparkSession, files: list[str], what: str) -> None:
-    """Fail unless all files of a table have the same columns and types. Executors read the files' footers."""
-    if len(files) < 2:
-        return
-
-    def columns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for file in batch["file"]:
-                store, path = fs.FileSystem.from_uri(file)
-                footer = pq.read_schema(path, filesystem=store)
-                found.append(", ".join(sorted(f"{field.name} {field.type}" for field in footer)))
-            yield pd.DataFrame({"columns": found, "file": batch["file"]})
+def check_files(spark: SparkSession, path: str, schema: T.StructType, what: str) -> None:
+    """Fail unless every file of a stored table has exactly the columns and types of ``schema``.
 
-    tasks = min(len(files), spark.sparkContext.defaultParallelism)
-    rows = spark.createDataFrame([(file,) for file in files], "file string").repartition(tasks)
-    kinds = rows.mapInPandas(columns, "columns string, file string").groupBy("columns").agg(F.min("file").alias("file")).take(2)
-    if len(kinds) > 1:
-        raise SchemaMismatchError(f"{what} has files of different schemas, such as {kinds[0]['file']} and {kinds[1]['file']}")
+    Spark merges the files' schemas, which shows columns too many and other
+    types. A column that one file lacks cannot be seen there: it reads as
+    NULL. So the values of each column are counted per file, and the schema of
+    a file without any is read by itself. This scans the table once; do it when
+    a table is taken over, not for every report.
+    """
+    rows = spark.read.schema(schema).parquet(path)
+    if rows.select("_metadata.file_path").distinct().limit(2).count() < 2:
+        return
+    try:
+        merged = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except PySparkException as error:
+        if "CANNOT_MERGE" not in (error.getCondition() or ""):
+            raise
+        raise SchemaMismatchError(f"{what} has files of different column types") from error
+    check_schema(merged, schema, what)
+    counts = [F.count(F.col(f"`{name}`")).alias(f"_{i}") for i, name in enumerate(schema.names)]
+    filled = rows.withColumn("_file", F.col("_metadata.file_path")).groupBy("_file").agg(*counts)
+    without = filled.where(F.least(*(F.col(f"_{i}") for i in range(len(counts)))) == 0).select("_file")
+    for row in without.toLocalIterator():
+        check_schema(spark.read.parquet(row["_file"]).schema, schema, f"{what}, file {row['_file']}")
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", what: str = "table"
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", what: str = "table", every_file: bool = False
 ) -> DataFrame:
-    """Read a stored table with a declared schema, failing on a mismatch."""
+    """Read a stored table with a declared schema, failing on a mismatch; ``every_file`` checks more than the first file."""
     if fmt == "parquet":
         found = spark.read.parquet(path)
         check_schema(found.schema, schema, what)
-        check_files(spark, found.inputFiles(), what)
+        if every_file:
+            check_files(spark, path, schema, what)
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
         # The header is validated against the schema's names, and FAILFAST
@@ -98,9 +100,9 @@ def read_table(
     raise ValueError(f"unsupported format {fmt!r}; use 'parquet' or 'csv'")
 
 
-def read_sales(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_sales(spark: SparkSession, path: str, fmt: str = "parquet", every_file: bool = False) -> DataFrame:
     """The raw sales table, every row and column unchanged."""
-    return read_table(spark, path, RAW_SCHEMA, fmt, what="sales table")
+    return read_table(spark, path, RAW_SCHEMA, fmt, what="sales table", every_file=every_file)
 
 
 def read_age_bands(spark: SparkSession, path: str) -> DataFrame:
