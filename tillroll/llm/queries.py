@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
+    collocations,
     decontamination,
     infilling,
     line_quality,
@@ -95,3 +96,8 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = infilling.fill_in_middle(_table(spark, data_dir, "documents"))
     digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256")
     return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than by chance."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))

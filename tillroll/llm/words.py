@@ -50,11 +50,16 @@ def split_words(texts: Iterable[str | None], lower: bool = False) -> tuple[pa.Di
     return pc.list_flatten(split).dictionary_encode(), counts.astype(np.int64)
 
 
+def hashed_words(words: pa.DictionaryArray) -> np.ndarray:
+    """64-bit hashes of dictionary-encoded words."""
+    known = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    return known[words.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64)
+
+
 def word_hashes(texts: Iterable[str | None], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of all texts in order, and each text's number of words."""
     words, counts = split_words(texts, lower)
-    known = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    hashes = known[words.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64)
+    hashes = hashed_words(words)
     del words
     pa.default_memory_pool().release_unused()  # workers live on and would keep the memory of the largest text
     return hashes, counts
