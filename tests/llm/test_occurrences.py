@@ -16,6 +16,10 @@ from tillroll.llm.words import word_hashes
 @pytest.mark.parametrize("most", [3, 10**9])
 @pytest.mark.parametrize("widest", [4096, 4])
 def test_totals_equal_a_plain_count(spark, most, widest):
+    # Many partitions, as on large inputs: chunks and their answers must be sent to the same one.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
     rows = [row for row in corpus() if row[0] != 31]
     df = documents(spark, rows)
 
@@ -30,6 +34,8 @@ def test_totals_equal_a_plain_count(spark, most, widest):
 
     got = with_occurrences(df, "text", keys, use, "doc_id bigint, totals array<bigint>", chunk_bytes=1500, most=most, widest=widest)
     totals = Counter(word for key, text, *_ in rows if key % 2 == 0 for word in words_of(text))
-    assert {r["doc_id"]: r["totals"] for r in got.collect()} == {
+    rows_found = got.collect()
+    spark.conf.set(setting, before)
+    assert {r["doc_id"]: r["totals"] for r in rows_found} == {
         key: [min(most, totals[word]) for word in words_of(text)] for key, text, *_ in rows
     }

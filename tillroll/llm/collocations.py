@@ -134,7 +134,7 @@ def _count(chunks: DataFrame, sizes: Sequence[int], least: int, chunk_bytes: int
         return pd.concat([
             pd.DataFrame(dict(zip(names, (lang, what, texts if texts is None else texts.to_numpy(False), *rest))), index=range(len(lang)))
             for lang, what, texts, *rest in parts
-        ])
+        ]).astype({"lang": object, "what": object, "text": object})
 
     return with_occurrences(chunks, "text", keys, use, _FOUND, "lang", chunk_bytes, most=1 << 62)
 

@@ -162,7 +162,7 @@ def with_occurrences(
     parts = total_bytes // chunk_bytes + 1
     packets = _Packets(most, parts // 2 + 1)
     step = 1 if packets.ranges <= widest else isqrt(packets.ranges)
-    dealt = docs.withColumn("_chunk", F.pmod(F.xxhash64(id_column, text_column), F.lit(parts)).cast("int"))
+    dealt = docs.withColumn("_chunk", F.pmod(F.xxhash64(id_column, text_column), F.lit(parts)).cast("bigint"))
 
     def send(frame: pd.DataFrame) -> pd.DataFrame:
         keyed = keys(frame)

@@ -11,6 +11,7 @@ from tillroll.llm import (
     collocations,
     decontamination,
     infilling,
+    likelihood,
     line_quality,
     main_text,
     mixing,
@@ -101,3 +102,9 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phrases of each language whose words stand together more often than by chance."""
     return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is, by a model trained on nine tenths of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 10 == 0
+    return likelihood.score_documents(_table(spark, data_dir, "documents"), held_out)
