@@ -30,7 +30,7 @@ from tillroll.llm.words import hashed_words, split_words
 WORDS, CLASSES = 767, 256
 #: Sixteenths of the training documents in each step; the model's first steps are short.
 STEPS = (1, 3, 12)
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 END = ""  # stands for the end of a text among the words, as no word is empty
 UNSEEN = 0.1
 
@@ -142,6 +142,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = [0, *np.flatnonzero(np.diff(upto)) + 1, len(upto)] if len(upto) else []
         for begin, end in zip(edges[:-1], edges[1:]):
             yield batch.slice(begin, end - begin)
+            pa.default_memory_pool().release_unused()  # workers live on and would keep the memory of the largest text
 
 
 def trained(texts: DataFrame, symbols: Symbols) -> Model:

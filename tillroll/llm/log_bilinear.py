@@ -18,6 +18,7 @@ DIMENSIONS = 32
 NOISE = 64
 BATCH = 1024
 RATE = 0.1
+BLOCK = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -107,5 +108,8 @@ def log_sums(model: Model) -> np.ndarray:
 
 def log_probabilities(model: Model, sums: np.ndarray, before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     """The natural logarithm of each token's probability among all symbols."""
-    scores = np.einsum("nd,nd->n", model.predicted(before), model.targets[tokens]) + model.bias[tokens]
-    return scores - sums[before[:, 0], before[:, 1]]
+    found = model.bias[tokens] - sums[before[:, 0], before[:, 1]]
+    for begin in range(0, len(tokens), BLOCK):
+        part = slice(begin, begin + BLOCK)
+        found[part] += np.einsum("nd,nd->n", model.predicted(before[part]), model.targets[tokens[part]])
+    return found
