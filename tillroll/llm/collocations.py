@@ -35,7 +35,7 @@ SLICE_BYTES = 4 << 20
 #: Characters that no phrase crosses. A run of them becomes the word ``BREAK``, which no text can hold otherwise.
 BREAKS, BREAK = r"[.,;:!?\n-\r]+", "."
 
-SPACE = pa.scalar(" ", pa.large_string())
+SPACE, GAP = pa.scalar(" ", pa.large_string()), pa.scalar(f" {BREAK} ", pa.large_string())
 LEAD = pa.scalar(" ".join([BREAK] * OVERLAP), pa.large_string())  # before each text, so that its first chunk owns its first words
 
 PHRASE, RUN, SIZE = "phrase", "run", "size"
@@ -67,7 +67,7 @@ def _joined(words: pa.DictionaryArray, starts: np.ndarray, ends: np.ndarray) ->
 
 
 def parsed_chunks(docs: DataFrame, text_column: str = "text", lang_column: str = "lang") -> DataFrame:
-    """(lang, text, n): the distinct chunks of each language and how often they were parsed."""
+    """(lang, text, skip, n): the chunks of all documents; equal ones of a few megabytes of text are one row."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,18 +76,22 @@ def parsed_chunks(docs: DataFrame, text_column: str = "text", lang_column: str =
             edges = [0, *np.flatnonzero(np.diff(upto)) + 1, len(upto)] if len(upto) else []
             for begin, end in zip(edges[:-1], edges[1:]):
                 chunks, text = _parse(texts[begin:end])
-                langs = batch["lang"][begin:end].take(pa.array(text))
-                yield pa.RecordBatch.from_arrays([langs, pc.cast(chunks, pa.string())], ["lang", "text"])
+                parsed = pa.table({"lang": batch["lang"][begin:end].take(pa.array(text)), "text": pc.cast(chunks, pa.string())})
+                counted = parsed.group_by(["lang", "text"], use_threads=False).aggregate([([], "count_all")])
+                skip = pa.array(np.full(len(counted), OVERLAP, np.int32))
+                columns = [counted["lang"], counted["text"], skip, counted["count_all"]]
+                yield from pa.table(columns, ["lang", "text", "skip", "n"]).to_batches()
 
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(parse, "lang string, text string").groupBy("lang", "text").agg(F.count(F.lit(1)).alias("n"))
+    return texts.mapInArrow(parse, "lang string, text string, skip int, n bigint")
 
 
-def _count(chunks: DataFrame, sizes: Sequence[int], least: int, chunk_bytes: int) -> DataFrame:
+def _count(chunks: DataFrame, sizes: Sequence[int], least: int, chunk_bytes: int, total_bytes: int | None = None) -> DataFrame:
     """Rows of ``_FOUND``: phrases of ``sizes`` words that occur ``least`` times or more in the weighted ``chunks``.
 
     A phrase may be named several times, always with its total. With pairs of
-    words come the runs in which all pairs are frequent, and the number of words.
+    words come the chunks again, cut down to runs in which all pairs are frequent,
+    and the number of words.
     A chunk's phrases count if they reach beyond its first ``skip`` words.
     """
 
@@ -126,7 +130,10 @@ def _count(chunks: DataFrame, sizes: Sequence[int], least: int, chunk_bytes: int
             skip = np.maximum(first[starts] - starts, 0)
             long = ends - starts > np.maximum(skip, 2)
             starts, ends, skip = starts[long], ends[long], skip[long]
-            parts.append((langs[row[starts]], RUN, _joined(words, starts, ends), 0, skip, frame["n"].to_numpy()[row[starts]]))
+            # Only the first run of a chunk can begin in the words that belong to the chunk before.
+            which, begin = np.unique(row[starts], return_index=True)
+            runs = pa.LargeListArray.from_arrays(pa.array(np.append(begin, len(starts))), _joined(words, starts, ends))
+            parts.append((langs[which], RUN, pc.binary_join(runs, GAP), 0, skip[begin], frame["n"].to_numpy()[which]))
             single = size == 1
             totals = pd.Series(weights[single]).groupby(langs[row[where[single]]]).sum()
             parts.append((totals.index, SIZE, None, 1, 0, totals.to_numpy()))
@@ -136,7 +143,10 @@ def _count(chunks: DataFrame, sizes: Sequence[int], least: int, chunk_bytes: int
             for lang, what, texts, *rest in parts
         ]).astype({"lang": object, "what": object, "text": object})
 
-    return with_occurrences(chunks, "text", keys, use, _FOUND, "lang", chunk_bytes, most=1 << 62)
+    def merge(dealt: DataFrame) -> DataFrame:
+        return dealt.groupBy("_chunk", "lang", "text", "skip").agg(F.sum("n").alias("n"))
+
+    return with_occurrences(chunks, "text", keys, use, _FOUND, "lang", chunk_bytes, 1 << 62, total_bytes, merge=merge)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, text_column: str = "text", lang_column: str = "lang",
@@ -145,10 +155,10 @@ def frequent_phrases(docs: DataFrame, least: int = 100, text_column: str = "text
 
     Overlapping occurrences all count. Phrases are told apart by 64-bit hashes.
     """
-    chunks = stored(parsed_chunks(docs, text_column, lang_column), "chunks").withColumn("skip", F.lit(OVERLAP))
-    short = stored(_count(chunks, (1, 2), least, chunk_bytes), "pairs")
-    runs = short.where(F.col("what") == RUN).groupBy("lang", "text", "skip").agg(F.sum("n").alias("n"))
-    long = _count(stored(runs, "runs"), range(3, LONGEST + 1), least, chunk_bytes)
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    short = stored(_count(parsed_chunks(docs, text_column, lang_column), (1, 2), least, chunk_bytes, size), "pairs")
+    runs = short.where(F.col("what") == RUN).select("lang", "text", "skip", "n")
+    long = _count(runs, range(3, LONGEST + 1), least, chunk_bytes)
     phrases = short.unionByName(long).where(F.col("what") == PHRASE)
     phrases = phrases.groupBy("lang", F.col("text").alias("phrase"), "words").agg(F.max("n").alias("f"))
     sizes = short.where(F.col("what") == SIZE).groupBy("lang").agg(F.sum("n").alias("n"))

@@ -148,13 +148,15 @@ def with_occurrences(
     most: int = MANY,
     total_bytes: int | None = None,
     widest: int = WIDEST,
+    merge: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Calls ``use`` with each chunk of ``docs`` and the totals of its keys; the rows it returns are the result.
 
     ``keys`` must give equal keys for equal rows. A chunk holds whole documents;
     rows of equal id and text share one. Totals are exact up to ``most``, and
     ``most`` beyond it. ``total_bytes`` saves measuring the texts where their
-    size is known. A task needs some twenty times a chunk's size in memory.
+    size is known. Rows of equal id and text meet in one task, where ``merge`` may
+    aggregate them; it must group by ``_chunk`` first. A task needs some twenty times a chunk's size in memory.
     """
     chunk_bytes = int(chunk_bytes)
     if total_bytes is None:
@@ -163,6 +165,8 @@ def with_occurrences(
     packets = _Packets(most, parts // 2 + 1)
     step = 1 if packets.ranges <= widest else isqrt(packets.ranges)
     dealt = docs.withColumn("_chunk", F.pmod(F.xxhash64(id_column, text_column), F.lit(parts)).cast("bigint"))
+    if merge:
+        dealt = merge(dealt.repartition("_chunk"))
 
     def send(frame: pd.DataFrame) -> pd.DataFrame:
         keyed = keys(frame)
