@@ -77,3 +77,37 @@ def test_shared_lines_go(spark):
     ]
     assert got[1][1] == "second story" or got[2][1] == "second story"
     assert extract_main_text(df.limit(0)).count() == 0
+
+
+def test_articles_keep_parts_that_sound_like_furniture():
+    for page, whole in (
+        ('<form id="aspnetForm"><header>h</header><article><p>one</p></article></form>', "one"),
+        ('<form method="post"><div><p>one</p><p>two</p></div></form>', "one two"),
+        ('<article><h2 id="related-work">Related</h2><p>one</p><h3 id="search">Search</h3><p>two</p></article>', "Related one Search two"),
+        ('<article><h2 id="sharing-data">Sharing</h2><section id="comment-on-method"><p>one</p></section></article>', "Sharing one"),
+        ('<article><pre><code><span class="token comment"># note</span> run()</code></pre><p>one</p></article>', "# note run() one"),
+        ('<article><code><span class="comment"># note</span></code><p>one</p></article>', "# note one"),
+        ('<article><svg/><p>one</p><svg viewBox="0"><text>no</text></svg><p>two</p></article>', "one two"),
+        ('<article><p>one</p><div class="related-posts">no</div><div id="comments"><p>no</p></div><form>no</form></article>', "one"),
+    ):
+        assert " ".join(line for line, part in text_lines(page) if part != ASIDE) == whole
+
+
+def test_copies_at_neighbouring_urls_keep_their_text(spark):
+    def page(*lines):
+        return "<body><div>Home</div>" + "".join(f"<div>{line}</div>" for line in lines) + "<div>Call us</div>"
+
+    story = ["a long story that stands on two pages of this host", "and its second part"]
+    rows = [
+        (1, "http://a.example/1", page(*story)), (2, "http://a.example/2", page(*story)),
+        (3, "http://a.example/3", page("another story, told once, with words of its own")),
+        (4, "http://b.example/1", page(*story)), (5, "http://b.example/2", page(*story)),
+    ]
+    got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got[2] == " ".join(story) and got[3] == "another story, told once, with words of its own"
+    assert all(" ".join(story) in got[key] for key in (1, 4, 5))
+
+
+def test_a_very_long_page():
+    page = "<article>" + "<p>word &amp; word</p>" * 100_000 + "</article>"
+    assert text_lines(page) == [("word & word", BODY)] * 100_000

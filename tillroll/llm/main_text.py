@@ -5,7 +5,8 @@ Pages are put in order of host and URL path; the text lines of two neighbours
 are aligned by longest common subsequence, and lines that both have are
 deleted. The page's own structure then checks the outcome: paragraphs of an
 article stay even if a copy of the article is next door, and menus, forms or
-comments go even if no neighbour has the same ones.
+comments go even if no neighbour has the same ones. Neighbours that are copies of
+each other as a whole say nothing about what the host repeats.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from tillroll.llm.html_lines import ASIDE, BODY, OPEN, text_lines
 from tillroll.llm.sharding import with_places
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//([^/?#]*)"
+COPY_PERCENT = 80
 PATH = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*)?([^?#]*?)(?:/|\.html?)?(?:[?#].*)?$"
 
 
@@ -56,36 +59,50 @@ def _hashes(lines: list[tuple[str, int]]) -> list[int]:
     return [int.from_bytes(blake2b(line.encode(), digest_size=8).digest(), signed=True) for line, _ in lines]
 
 
+def _are_copies(sizes: np.ndarray, others: np.ndarray, both: list[tuple[int, int]]) -> bool:
+    """Whether two pages share most of their text, their longest lines included. ``sizes`` are those of their lines."""
+    return all(
+        of.sum() and 100 * of[at].sum() >= COPY_PERCENT * of.sum() and of[at].max() == of.max()
+        for of, at in ((sizes, [i for i, _ in both]), (others, [j for _, j in both]))
+    )
+
+
 def shared_lines(pages: DataFrame) -> DataFrame:
     """(key, shared) for the ``pages`` (key, url, html) that have lines in common with a neighbour; ``shared`` numbers them.
 
     Neighbours are the pages before and after in URL order on the same host.
     URLs that differ only in query, fragment or ending name the same page,
-    which is not compared with itself.
+    which is not compared with itself. Neither are copies of a page at other paths.
     """
 
-    @F.pandas_udf("array<bigint>")
-    def line_hashes(htmls: pd.Series) -> pd.Series:
-        return pd.Series([_hashes(text_lines(page)) for page in htmls], dtype=object)
+    @F.pandas_udf("lines array<bigint>, sizes array<int>")
+    def line_hashes(htmls: pd.Series) -> pd.DataFrame:
+        pages = [text_lines(page) for page in htmls]
+        # Text in an article's paragraphs stays anyway, so only pages without any can be copies that need care.
+        whole = [any(part == BODY for _, part in lines) for lines in pages]
+        sizes = [[0 if safe or part == ASIDE else len(line) for line, part in lines] for safe, lines in zip(whole, pages)]
+        return pd.DataFrame({"lines": [_hashes(lines) for lines in pages], "sizes": sizes}, dtype=object)
 
     url = F.coalesce("url", F.lit(""))
     hashed = pages.select(
         F.lower(F.regexp_extract(url, HOST, 1)).alias("host"),
         F.regexp_extract(url, PATH, 1).alias("path"),
         "key",
-        line_hashes("html").alias("lines"),
-    )
+        line_hashes("html").alias("_hashed"),
+    ).select("host", "path", "key", "_hashed.*")
     placed = with_places(hashed, ["host", "path", "key"])
     before = placed.select(
-        (F.col("_place") + 1).alias("_place"), *(F.col(c).alias(f"_{c}") for c in ("host", "path", "key", "lines"))
+        (F.col("_place") + 1).alias("_place"), *(F.col(c).alias(f"_{c}") for c in ("host", "path", "key", "lines", "sizes"))
     )
-    pairs = placed.join(before, "_place").where("host = _host and path <> _path").select("key", "lines", "_key", "_lines")
+    pairs = placed.join(before, "_place").where("host = _host and path <> _path")
+    pairs = pairs.select("key", "lines", "sizes", "_key", "_lines", "_sizes")
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for key, lines, other, other_lines in batch.itertuples(index=False):
-                if both := common_lines(list(lines), list(other_lines)):
+            for key, lines, sizes, other, other_lines, other_sizes in batch.itertuples(index=False):
+                both = common_lines(list(lines), list(other_lines))
+                if both and not _are_copies(sizes, other_sizes, both):
                     rows += [(key, [i for i, _ in both]), (other, [j for _, j in both])]
             yield pd.DataFrame(rows, columns=["key", "shared"])
 
@@ -97,7 +114,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id") -> DataFrame
     """The id, ``url`` and main ``text`` of every row of ``pages`` (id, url, html).
 
     Lines are joined by single spaces in page order. A page without main text,
-    or with null html, has an empty text. Rows without a URL are neighbours of
+    or with null html, has an empty text. Copies of a page keep their text, also at
+    neighbouring URLs. Rows without a URL are neighbours of
     each other, on a host without a name.
     """
     keyed = pages.select(F.col(id_column), "url", "html", F.xxhash64(id_column, "url", "html").alias("key"))
