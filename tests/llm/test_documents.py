@@ -122,6 +122,67 @@ def test_a_passage_in_every_document_is_found(spark):
     assert find_items(rows, table).count() == 30
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = {1: "Which river is the longest?", 2: "水在多少度時結冰呢?", 3: "one two three four", 4: "น้ำเดือดที่กี่องศา"}
+    docs = {
+        1: f"{prose(1, 30)} which river IS the longest {prose(2, 9)}", 2: "問題:水在多少度時結冰呢?答案是零度", 3: "one two three four",
+        4: f"{prose(3, 30)} which river is by far the longest", 5: "水在什麼時候結冰", 6: f"x{items[4]}y",
+    }
+    table = spark.createDataFrame(list(items.items()), "item_id bigint, text string")
+    rows = documents(spark, [(i, text, "en", "a", 0) for i, text in docs.items()] + [(i, prose(i, 40), "en", "a", 0) for i in range(50, 90)])
+    assert {(r["doc_id"], r["item_id"]) for r in find_items(rows, table).collect()} == {(1, 1), (2, 2), (6, 4)}
+
+
+def test_a_long_text_of_an_items_repeated_words_fits_in_memory():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+
+    from tillroll.llm.decontamination import SEED, _lines, index_items, plain_words
+    from tillroll.llm.words import inside, sequence_hashes
+
+    items = index_items(pd.Series([1, 2]), pd.Series(["0 " * 100, "0 1 " * 50]))
+    for text in ("0 " * 300_000, "0 1 " * 150_000):
+        words, counts = plain_words(pd.Series([text]))
+        places, seeds = items.find(sequence_hashes(words, SEED)[inside(counts, SEED)])
+        tracemalloc.start()
+        lines = _lines(items, np.full(len(items.seeds), 1.0), places, seeds, np.zeros(len(places), np.int64))
+        assert len(lines) == 1 and tracemalloc.get_traced_memory()[1] < 600 << 20
+        tracemalloc.stop()
+
+
+def test_passages_equal_a_plain_alignment(spark):
+    import random
+
+    draw = random.Random(4)
+    items = {i: prose(900 + i, 20).split() for i in range(6)}
+    rows = []
+    for key in range(60):
+        words = list(items[key % 6])
+        for _ in range(draw.randrange(9)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.choice((0, 1))] = draw.choice(([], ["changed"]))
+        rows.append((key, f"{prose(key, 30)} {' '.join(words)} {prose(key + 60, 30)}", "en", "a", 0))
+
+    def score(item, text):
+        """Smith-Waterman, cell by cell."""
+        before, best = [0] * (len(text) + 1), 0
+        for a in item:
+            row = [0]
+            for j, b in enumerate(text):
+                row.append(max(0, before[j] + (1 if a == b else -1), before[j + 1] - 1, row[j] - 1))
+            before, best = row, max(best, *row)
+        return best / len(item)
+
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]): r["similarity"] for r in find_items(documents(spark, rows), table).collect()}
+    scores = {(key, i): score(words, text.split()) for key, text, *_ in rows for i, words in items.items()}
+    assert all(abs(scores[pair] - found) < 1e-9 for pair, found in got.items())
+    wanted = {pair for pair, value in scores.items() if value >= 0.4}
+    assert set(got) <= wanted and len(got) >= 0.9 * len(wanted)
+
+
 def test_quality_rules(spark):
     menu = "Home | About us | Contact"
     rows = [(i, f"{prose(i, 60)}\n  home |  ABOUT us | contact \n{prose(i + 99, 9)}", "en", "host", 0) for i in range(100, 130)]

@@ -26,11 +26,15 @@ from tillroll.llm.scratch import stored
 from tillroll.llm.words import inside, sequence_hashes, word_hashes
 
 SEED = 3
-LEAST_WORDS = 8
+LEAST_WORDS = 8  # shorter items must stand in a text as they are
+FEW_WORDS = 5  # so many words meet in any text
 LEAST_SCORE = 7  # unrelated texts align by chance to a score of five or six
 EXCERPT_SCORE = 25  # so many words in a row are no chance, however long the item is
 BLOCK_WORDS = 1_000_000
 SLICE_CHARS = 2 << 20
+PAIRS = 4 << 20
+#: Scripts that leave no spaces between words. Each character counts as one.
+UNSPACED = r"(\p{Han}|\p{Hiragana}|\p{Katakana}|\p{Thai}|\p{Lao}|\p{Khmer}|\p{Myanmar})"
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,9 @@ class Items:
 def plain_words(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in lower case without punctuation, and each text's number of words."""
     column = pc.utf8_lower(pc.fill_null(pa.array(texts, pa.large_string()), ""))
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
+    if ((data >= 0xE0) & (data != 0xE2)).any():  # the scripts' characters begin with such bytes, common punctuation does not
+        column = pc.replace_substring_regex(column, UNSPACED, r" \1 ")
     return word_hashes(pc.replace_substring_regex(column, r"[^\pL\pM\pN]+", " "))
 
 
@@ -68,10 +75,10 @@ def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def index_items(ids: pd.Series, texts: pd.Series) -> Items:
-    """The seeds of the items; those of under eight words are left out."""
+    """The seeds of the items; those of under five words are left out."""
     words, counts = plain_words(texts)
     each = np.split(words, np.cumsum(counts)[:-1]) if len(counts) else []
-    kept = [(i, w) for i, w in zip(ids, each) if len(w) >= LEAST_WORDS]
+    kept = [(i, w) for i, w in zip(ids, each) if len(w) >= FEW_WORDS]
     hashes = np.concatenate([sequence_hashes(w, SEED) for _, w in kept]) if kept else words[:0]
     lengths = np.array([len(w) - SEED + 1 for _, w in kept], np.int64)
     order = np.argsort(hashes, kind="stable")
@@ -104,14 +111,38 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return score / len(item), end - length, end
 
 
-def _lines(items: Items, weights: np.ndarray, places: np.ndarray, seeds: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """Runs of seeds that lie in line: rows of document, item, and the first and last place where the item would begin."""
-    many = items.first[seeds + 1] - items.first[seeds]
-    at = np.repeat(items.first[seeds] - np.cumsum(many) + many, many) + np.arange(many.sum())
-    item, begin = items.item[at], np.repeat(places, many) - items.offset[at]
-    doc, weight = np.repeat(doc, many), np.repeat(weights[seeds], many)
+def _summed(doc: np.ndarray, item: np.ndarray, begin: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows in order, equal ones as one with the sum of their weights."""
     order = np.lexsort((begin, item, doc))
     doc, item, begin, weight = doc[order], item[order], begin[order], weight[order]
+    if not len(doc):
+        return doc, item, begin, weight
+    first = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0) | (np.diff(begin, prepend=begin[0] - 1) != 0))
+    return doc[first], item[first], begin[first], np.add.reduceat(weight, first)
+
+
+def _matches(items: Items, weights: np.ndarray, places: np.ndarray, seeds: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each item would begin by each of its seeds: rows of document, item, place and weight.
+
+    A seed that stands often in both makes a pair of each two places. They are
+    added up some millions at a time, for a long text may repeat an item's words throughout.
+    """
+    many = items.first[seeds + 1] - items.first[seeds]
+    edges = np.append(np.flatnonzero(np.diff(np.cumsum(many) // PAIRS, prepend=-1)), len(seeds))
+    found = []
+    for start, end in zip(edges[:-1], edges[1:]):
+        n, s = many[start:end], seeds[start:end]
+        at = np.repeat(items.first[s] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        begin = np.repeat(places[start:end], n) - items.offset[at]
+        found.append(_summed(np.repeat(doc[start:end], n), items.item[at], begin, np.repeat(weights[s], n)))
+    if len(found) == 1:
+        return found[0]
+    return _summed(*(np.concatenate(part) for part in zip(*found))) if found else (doc, doc, doc, doc)
+
+
+def _lines(items: Items, weights: np.ndarray, places: np.ndarray, seeds: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Runs of seeds that lie in line: rows of document, item, and the first and last place where the item would begin."""
+    doc, item, begin, weight = _matches(items, weights, places, seeds, doc)
     if not len(doc):
         return np.zeros((0, 4), np.int64)
     new = (np.diff(doc, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0) | (np.diff(begin, prepend=begin[0]) > LEAST_WORDS)
@@ -131,8 +162,11 @@ def find_items(docs: DataFrame, items: DataFrame, least: float = 0.4, id_column:
     the item's words; ``least`` of it must be reached, and a score of seven words
     also where an item is short. A score of 25 words is enough for an item of any
     length, so excerpts of long ones are found. ``start`` and ``end`` number
-    the words of the best passage, counted without punctuation. Items of under
-    eight words say too little to be searched. Null texts hold nothing.
+    the words of the best passage, counted without punctuation; in scripts without
+    spaces each character is a word. Items of five to seven words are found as
+    they are; still shorter ones say too little to be searched. Null texts
+    and items hold nothing. Memory is bound by the longest text, not by how often
+    it repeats an item's words.
     """
     items = items.select(F.col(item_column).alias("_item"), F.col("text").alias("_text"))
     words = items.agg(F.sum(F.size(F.split("_text", r"\s+")))).first()[0] or 0
@@ -179,7 +213,7 @@ def _find_block(texts: DataFrame, items: DataFrame, least: float, total: int, id
                 item, begin = items.words[i], ends[d - 1] if d else 0
                 start = max(begin, low - len(item) // 2)
                 passage = words[start : min(ends[d], high + len(item) + len(item) // 2)]
-                enough = min(max(least, LEAST_SCORE / len(item)), EXCERPT_SCORE / len(item))
+                enough = min(max(least, LEAST_SCORE / len(item)), EXCERPT_SCORE / len(item)) if len(item) >= LEAST_WORDS else 1
                 if np.isin(item, passage).mean() >= enough:
                     score, first, last = align(item, passage)
                     if score >= enough and score > best.get((d, i), (0.0,))[0]:
