@@ -45,6 +45,11 @@ def _enough(overlap: Column, sizes: Column, percent: int) -> Column:
     return (100 + percent) * overlap >= percent * sizes
 
 
+def _block(size: Column) -> Column:
+    """The block that sets of a size are in; sizes within it differ by about a twentieth."""
+    return F.floor(20 * F.log(size)).cast("int")
+
+
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Adds the number of shingles that the sets ``a`` and ``b`` share."""
     left = sets.select(F.col("set").alias("a"), F.col("shingles").alias("_a"))
@@ -119,23 +124,29 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
         )
         .withColumn("rest", F.col("common") - F.coalesce("shared", F.lit(0)))
     )
-    state = stored(state, "open")
-    x, y = state.where("open").alias("x"), state.alias("y")
+    # What a set has from this position on bounds the size of the largest set it can be similar to. Lists are cut
+    # into blocks by size, so that a set meets only the blocks from its own size up to that bound.
+    most = F.floor((100 + percent) * (F.col("n") - F.col("at")) / percent).cast("int") - F.col("n")
+    state = stored(state.withColumn("most", most), "open")
+    probing = state.where("most >= n").withColumn("block", F.explode(F.sequence(_block(F.col("n")), _block(F.col("most")))))
+    blocks = state.withColumn("block", _block(F.col("n")))
+    sizes = F.col("x.n") + F.col("y.n")
     positions = F.least(F.col("x.n") - F.col("x.at"), F.col("y.n") - F.col("y.at"))
     derived = F.least("x.shared", "y.shared") + F.least("x.rest", "y.rest")
-    sizes = F.col("x.n") + F.col("y.n")
-    pairs = (
-        x.join(
-            y,
+
+    def meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        met = smaller.alias("x").join(
+            larger.alias("y"),
             (F.col("x.shingle") == F.col("y.shingle"))
+            & (F.col("x.block") == F.col("y.block"))
             & (F.col("x.group") != F.col("y.group"))
-            & (~F.col("y.open") | (F.col("x.set") < F.col("y.set")))
+            & ((F.col("x.n") < F.col("y.n")) | (F.col("x.n") == F.col("y.n")) & (F.col("x.set") < F.col("y.set")))
             & _enough(positions, sizes, percent)
             & _enough(F.coalesce(derived, positions), sizes, percent),
         )
-        .select(F.greatest("x.set", "y.set").alias("a"), F.least("x.set", "y.set").alias("b"), sizes.alias("sizes"))
-        .distinct()
-    )
+        return met.select(F.greatest("x.set", "y.set").alias("a"), F.least("x.set", "y.set").alias("b"), sizes.alias("sizes"))
+
+    pairs = meet(probing.where("open"), blocks).union(meet(probing.where("not open"), blocks.where("open"))).distinct()
     more = _overlaps(pairs, sets.select("set", "shingles")).where(_enough(F.col("overlap"), F.col("sizes"), percent))
     groups = components(links.union(more.select("a", "b")))
 
