@@ -30,7 +30,9 @@ LONGEST = 5
 OVERLAP = LONGEST - 1
 #: One window in so many ends a chunk.
 SPARSITY = 32
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Text counted at a time. Every word is counted alone and in a pair, so this takes twice the memory of other counts.
+COUNTED_BYTES = CHUNK_BYTES // 2
 
 #: Characters that no phrase crosses. A run of them becomes the word ``BREAK``, which no text can hold otherwise.
 BREAKS, BREAK = r"[.,;:!?\n-\r]+", "."
@@ -81,6 +83,8 @@ def parsed_chunks(docs: DataFrame, text_column: str = "text", lang_column: str =
                 skip = pa.array(np.full(len(counted), OVERLAP, np.int32))
                 columns = [counted["lang"], counted["text"], skip, counted["count_all"]]
                 yield from pa.table(columns, ["lang", "text", "skip", "n"]).to_batches()
+                del chunks, text, parsed, counted, columns
+                pa.default_memory_pool().release_unused()  # workers live on and would keep the memory of the largest text
 
     texts = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
     return texts.mapInArrow(parse, "lang string, text string, skip int, n bigint")
@@ -150,7 +154,7 @@ def _count(chunks: DataFrame, sizes: Sequence[int], least: int, chunk_bytes: int
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, text_column: str = "text", lang_column: str = "lang",
-                     chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, DataFrame]:
+                     chunk_bytes: int = COUNTED_BYTES) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, words, f) for all phrases of one to five words with f >= ``least``, and (lang, n): all words.
 
     Overlapping occurrences all count. Phrases are told apart by 64-bit hashes.
@@ -170,7 +174,7 @@ def _part(start: Column | int, length: Column | int) -> Column:
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000, absorbed_percent: int = 100, text_column: str = "text",
-                 lang_column: str = "lang", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+                 lang_column: str = "lang", chunk_bytes: int = COUNTED_BYTES) -> DataFrame:
     """(lang, rank, phrase, a, l, r, n, score): the ``top`` phrases of each language, two to five words long.
 
     ``a`` is how often the phrase occurs, at least ``least`` times, and ``n`` how
