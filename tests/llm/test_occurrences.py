@@ -39,3 +39,19 @@ def test_totals_equal_a_plain_count(spark, most, widest):
     assert {r["doc_id"]: r["totals"] for r in rows_found} == {
         key: [min(most, totals[word]) for word in words_of(text)] for key, text, *_ in rows
     }
+
+
+@pytest.mark.parametrize("widest", [4096, 4])
+def test_one_chunk_is_chosen_for_each_key(spark, widest):
+    df = documents(spark)
+
+    def keys(frame: pd.DataFrame) -> Keyed:
+        return Keyed(*word_hashes(frame["text"]))
+
+    def use(frame, counted):
+        chosen = np.unique(counted.hashes[counted.totals > 0])
+        return pd.DataFrame({"key": chosen.astype(np.int64)})
+
+    chosen = with_occurrences(df, "text", keys, use, "key bigint", chunk_bytes=1500, widest=widest, choose=True).collect()
+    every = {word for _, text, *_ in corpus() for word in words_of(text)}
+    assert len(chosen) == len({row["key"] for row in chosen}) == len(every)

@@ -93,9 +93,9 @@ def parsed_chunks(docs: DataFrame, text_column: str = "text", lang_column: str =
 def _count(chunks: DataFrame, sizes: Sequence[int], least: int, chunk_bytes: int, total_bytes: int | None = None) -> DataFrame:
     """Rows of ``_FOUND``: phrases of ``sizes`` words that occur ``least`` times or more in the weighted ``chunks``.
 
-    A phrase may be named several times, always with its total. With pairs of
-    words come the chunks again, cut down to runs in which all pairs are frequent,
-    and the number of words.
+    Each phrase is one row, from one of the tasks that met it. With pairs of words
+    come the chunks again, cut down to runs in which all pairs are frequent, and the
+    number of words.
     A chunk's phrases count if they reach beyond its first ``skip`` words.
     """
 
@@ -121,8 +121,8 @@ def _count(chunks: DataFrame, sizes: Sequence[int], least: int, chunk_bytes: int
         if frame.empty:
             return pd.DataFrame({name.split()[0]: [] for name in _FOUND.split(", ")})
         words, where, size, row, first, weights = counted.more
-        langs, often = frame["lang"].to_numpy(object), counted.totals >= least
-        some = np.flatnonzero(often)
+        langs, often = frame["lang"].to_numpy(object), np.abs(counted.totals) >= least
+        some = np.flatnonzero(counted.totals >= least)
         some = some[np.unique(counted.hashes[some], return_index=True)[1]]
         texts = _joined(words, where[some], where[some] + size[some])
         parts = [(langs[row[where[some]]], PHRASE, texts, size[some], 0, counted.totals[some])]
@@ -150,7 +150,7 @@ def _count(chunks: DataFrame, sizes: Sequence[int], least: int, chunk_bytes: int
     def merge(dealt: DataFrame) -> DataFrame:
         return dealt.groupBy("_chunk", "lang", "text", "skip").agg(F.sum("n").alias("n"))
 
-    return with_occurrences(chunks, "text", keys, use, _FOUND, "lang", chunk_bytes, 1 << 62, total_bytes, merge=merge)
+    return with_occurrences(chunks, "text", keys, use, _FOUND, "lang", chunk_bytes, 1 << 62, total_bytes, merge=merge, choose=True)
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, text_column: str = "text", lang_column: str = "lang",
@@ -163,8 +163,8 @@ def frequent_phrases(docs: DataFrame, least: int = 100, text_column: str = "text
     short = stored(_count(parsed_chunks(docs, text_column, lang_column), (1, 2), least, chunk_bytes, size), "pairs")
     runs = short.where(F.col("what") == RUN).select("lang", "text", "skip", "n")
     long = _count(runs, range(3, LONGEST + 1), least, chunk_bytes)
-    phrases = short.unionByName(long).where(F.col("what") == PHRASE)
-    phrases = phrases.groupBy("lang", F.col("text").alias("phrase"), "words").agg(F.max("n").alias("f"))
+    found = short.unionByName(long).where(F.col("what") == PHRASE)
+    phrases = found.select("lang", F.col("text").alias("phrase"), "words", F.col("n").alias("f"))
     sizes = short.where(F.col("what") == SIZE).groupBy("lang").agg(F.sum("n").alias("n"))
     return stored(phrases, "phrases"), sizes
 

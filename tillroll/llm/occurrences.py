@@ -74,10 +74,12 @@ class _Packets:
 
     most: int
     ranges: int
+    #: Whether one chunk is chosen for each key: all others get its total as a negative number.
+    choose: bool = False
 
     @property
     def kind(self) -> type:
-        return np.uint8 if self.most <= 255 else np.int64
+        return np.uint8 if self.most <= 255 and not self.choose else np.int64
 
     def sums(self, same: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
         return np.minimum(np.bincount(same, weights), self.most).astype(self.kind)
@@ -101,6 +103,15 @@ class _Packets:
         distinct, same = np.unique(np.concatenate(hashes), return_inverse=True)
         return distinct, self.sums(same, counts), same, np.cumsum([len(h) for h in hashes])[:-1]
 
+    def told(self, sums: np.ndarray, same: np.ndarray) -> np.ndarray:
+        """What the sender of each entry is told: its key's sum."""
+        totals = sums[same]
+        if self.choose:
+            chosen = np.unique(same, return_index=True)[1]
+            totals = -np.abs(totals)
+            totals[chosen] = sums
+        return totals
+
 
 def _answers(frame: pd.DataFrame, totals: np.ndarray, ends: np.ndarray) -> pd.DataFrame:
     packed = [part.tobytes() for part in np.split(totals, ends)]
@@ -114,8 +125,9 @@ def _totals(sent: DataFrame, packets: _Packets, step: int) -> DataFrame:
     """The answer to each packet, by way of relays if a packet spans several ranges."""
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("_from")  # a task that runs again must choose the same chunks
         _, sums, same, ends = packets.added(frame)
-        return _answers(frame, sums[same], ends)
+        return _answers(frame, packets.told(sums, same), ends)
 
     if step == 1:
         return sent.groupBy("_to").applyInPandas(add, _ANSWERED)
@@ -129,9 +141,10 @@ def _totals(sent: DataFrame, packets: _Packets, step: int) -> DataFrame:
         return packets.split(frame["_relay"].iloc[0], distinct, sums, first, min(first + step, packets.ranges))
 
     def answer(frame: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("_from")
         _, _, same, ends = packets.added(frame)
         sums = np.frombuffer(b"".join(answers.sort_values("_to")["_totals"]), packets.kind)
-        return _answers(frame, sums[same], ends)
+        return _answers(frame, packets.told(sums, same), ends)
 
     answers = _totals(relayed.groupBy("_relay").applyInPandas(ask, _SENT), packets, 1)
     return relayed.groupBy("_relay").cogroup(answers.groupBy("_from")).applyInPandas(answer, _ANSWERED)
@@ -149,6 +162,7 @@ def with_occurrences(
     total_bytes: int | None = None,
     widest: int = WIDEST,
     merge: Callable[[DataFrame], DataFrame] | None = None,
+    choose: bool = False,
 ) -> DataFrame:
     """Calls ``use`` with each chunk of ``docs`` and the totals of its keys; the rows it returns are the result.
 
@@ -156,13 +170,15 @@ def with_occurrences(
     rows of equal id and text share one. Totals are exact up to ``most``, and
     ``most`` beyond it. ``total_bytes`` saves measuring the texts where their
     size is known. Rows of equal id and text meet in one task, where ``merge`` may
-    aggregate them; it must group by ``_chunk`` first. A task needs some twenty times a chunk's size in memory.
+    aggregate them; it must group by ``_chunk`` first. With ``choose``, a key's total is
+    positive in one of the chunks that hold it and negative in the others, so that
+    one chunk can report the key for all. A task needs some twenty times a chunk's size in memory.
     """
     chunk_bytes = int(chunk_bytes)
     if total_bytes is None:
         total_bytes = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
     parts = total_bytes // chunk_bytes + 1
-    packets = _Packets(most, parts // 2 + 1)
+    packets = _Packets(most, parts // 2 + 1, choose)
     step = 1 if packets.ranges <= widest else isqrt(packets.ranges)
     dealt = docs.withColumn("_chunk", F.pmod(F.xxhash64(id_column, text_column), F.lit(parts)).cast("bigint"))
     if merge:
