@@ -33,6 +33,8 @@ SPARSITY = 32
 SLICE_BYTES = 1 << 20
 #: Text counted at a time. Every word is counted alone and in a pair, so this takes twice the memory of other counts.
 COUNTED_BYTES = CHUNK_BYTES // 2
+#: Parts in which a language's phrases are ranked first.
+RANKED_PARTS = 64
 
 #: Characters that no phrase crosses. A run of them becomes the word ``BREAK``, which no text can hold otherwise.
 BREAKS, BREAK = r"[.,;:!?\n-\r]+", "."
@@ -203,6 +205,9 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, absorbed_pe
     score = F.call_function("div", a * n * F.lit(1000).cast("decimal(4,0)"), l * r)
     scored = cuts.join(sizes, "lang").withColumn("score", score)
     weakest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = weakest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # A language's best phrases are the best of its parts' best ones, so no task sorts all phrases of a language.
+    ranked = weakest.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
