@@ -39,6 +39,13 @@ def test_label_profile_runs_python_only_after_aggregating(spark, small_dir):
     assert "HashAggregate" in plan[python_at:]
 
 
+def test_only_rows_with_a_repeated_hash_are_grouped_whole(spark, small_dir):
+    plan = _plan(audits.duplicate_sale_rows(spark, small_dir))
+    above, below = plan.split("ShuffledHashJoin", 1)
+    assert "HashAggregate(keys=[Date#" in above and "HashAggregate(keys=[Date#" not in below
+    assert "Sort" not in plan and "partial_count" in below  # copies fold before the hashes are shuffled
+
+
 def test_extract_summaries_read_the_lines_once_and_shuffle_no_text(spark, small_dir):
     from tillroll.plans import extracts
 

duplicate_sale_rows: group whole rows only where their hash repeats

Symptom: the search for repeated sale lines spilled several times its input to disk.
Evidence: on 46 million lines (638 MB of Parquet) the map tasks spilled 3649 MB; nearly every line is unique, so their partial aggregate kept whole tasks' input in its hash table (705 MB at its peak).
Fix: lines are counted by a 64-bit hash first; a shuffled hash join keeps those whose hash repeats, and only these are grouped by all columns. Large groups of copies still fold before the aggregates' shuffles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 560 s, shuffle 4.27 -> 5.00 GB, spill 3.33 -> 0.00 GB, read 0.60 -> 1.19 GB, longest task 45 -> 19 s, peak JVM execution memory of a task 885 -> 369 MB; at 6 GB of input CPU 3033 -> 2456 s, shuffle 25.30 -> 30.17 GB, spill 20.37 -> 0.00 GB, read 3.59 -> 7.17 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 1074 -> 604 MB; with hot keys, at 1 GB of input CPU 754 -> 555 s, shuffle 4.27 -> 5.00 GB, spill 3.33 -> 0.00 GB, read 0.60 -> 1.19 GB, longest task 52 -> 19 s, peak JVM execution memory of a task 885 -> 369 MB.

@@ -2,8 +2,9 @@
 
 Audits never change the clean table; they report the raw rows that fail a
 check, unchanged, so a person can look at them.  Row-level audits are narrow
-filters (no shuffle).  Profiles and duplicate detection are aggregations
-whose map-side partial aggregate collapses repeated values before the shuffle.
+filters (no shuffle).  Profiles are aggregations whose map-side partial
+aggregate collapses repeated values before the shuffle.  Duplicate detection
+shuffles the rows once, and groups whole rows only where their hash repeats.
 """
 
 from __future__ import annotations
@@ -102,12 +103,19 @@ def age_group_mismatches(raw: DataFrame, bands: DataFrame) -> DataFrame:
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """One row per group of identical raw rows (NULL equal to NULL) with ``Copies`` >= 2.
 
-    Grouping by every column is a full shuffle of the table, but the map-side
-    partial aggregate folds copies within each input partition, so even a
-    group holding a large share of all rows reaches the reducers as one
-    partial count per partition.
+    Most rows are unique, so a map-side aggregate of whole rows would hold
+    nearly its whole input and spill.  Rows are counted by a hash first, and
+    only those whose hash repeats are grouped by every column, which also
+    separates different rows with the same hash.  The join keeps just the
+    repeated hashes in memory and passes the rows by them unsorted.  Copies
+    still fold before the shuffles of both aggregates, and adaptive execution
+    splits a large group's partition in the join.
     """
-    return raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("Copies")).where(F.col("Copies") >= 2)
+    row_hash = F.xxhash64(*RAW_COLUMNS)
+    hashes = raw.groupBy(row_hash.alias("__hash")).agg(F.count(F.lit(1)).alias("__rows"))
+    repeated = hashes.where(F.col("__rows") >= 2).select("__hash")
+    rows = raw.join(repeated.hint("shuffle_hash"), row_hash == F.col("__hash"), "left_semi")
+    return rows.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("Copies")).where(F.col("Copies") >= 2)
 
 
 def value_profiles(df: DataFrame, profiles: dict[str, Sequence[str]]) -> DataFrame:
