@@ -6,6 +6,7 @@ import datetime as dt
 
 from tillroll.operators.cleaning import clean_sales
 from tillroll.operators.reports import annual_totals
+from tillroll.plans import streams
 from tillroll.schema import CLEAN_COLUMNS
 from tillroll.sources.ingest import loaded_rows
 from tillroll.streaming import sales as s
@@ -41,6 +42,24 @@ def test_clean_stream_restart_adds_each_row_once(spark, scratch):
     assert same_rows([tuple(r) for r in got], [tuple(r) for r in expected])
 
 
+def test_clean_stream_keeps_years_open_instead_of_sorting(spark, scratch, monkeypatch):
+    # More years in one file than stay open at a time, in mixed order.
+    rows = [sale(Year=1990 + i * 7 % 30, Order_Quantity=i) for i in range(90)] + [sale(Year=None)] * 2
+    raw = sales(spark, rows)
+    _land(raw, scratch, "sale_records.parquet")
+    seen, start = [], s.start_clean_sales
+
+    def started(*args, **options):
+        seen.append(int(spark.conf.get(streams.OPEN_WRITERS)))
+        return start(*args, **options)
+
+    before = spark.conf.get(streams.OPEN_WRITERS)
+    monkeypatch.setattr(s, "start_clean_sales", started)
+    got = streams.clean_sales_stream(spark, scratch, f"{scratch}/out").collect()
+    assert 0 < seen[0] < 30 and spark.conf.get(streams.OPEN_WRITERS) == before
+    assert same_rows([tuple(r) for r in got], [tuple(r) for r in clean_sales(raw).collect()])
+
+
 def test_annual_totals_stream_counts_late_rows_once(spark, scratch):
     first, second = _batches(spark)
     landing = f"{scratch}/landing"

clean_sales_stream: keep a file open for each year instead of sorting by year

Symptom: writing the clean table by year spilled several times its input to disk.
Evidence: Spark sorts a task's rows by partition column before it writes them; on 46 million lines (638 MB of Parquet) the ten writing tasks spilled 3391 MB and held up to 654 MB each for that sort.
Fix: while the stream runs, its session lets a task keep files of up to 16 years open, so only encoded rows are held. Rows of further years are still sorted. The session's setting is put back afterwards.
Effect: at 1 GB of input CPU 748 -> 771 s, shuffle 0.00 -> 0.00 GB, spill 2.90 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 46 -> 54 s, peak JVM execution memory of a task 906 -> 0 MB; at 6 GB of input CPU 3827 -> 3052 s, shuffle 0.00 -> 0.00 GB, spill 15.68 -> 0.00 GB, read 5.51 -> 5.49 GB, longest task 54 -> 44 s, peak JVM execution memory of a task 1040 -> 0 MB; with hot keys, at 1 GB of input CPU 814 -> 658 s, shuffle 0.00 -> 0.00 GB, spill 2.90 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 51 -> 43 s, peak JVM execution memory of a task 906 -> 0 MB.

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.tables import EXTRACT_TABLE, SALES_TABLE, table_path
 from tillroll.schema import CLEAN_SCHEMA
-from tillroll.session import job_folder
+from tillroll.session import job_folder, session_setting
 from tillroll.sources.ingest import loaded_rows
 from tillroll.sources.sales import read_written
 from tillroll.streaming import sales as s
 
 
+OPEN_WRITERS, OPEN_YEARS = "spark.sql.maxConcurrentOutputFileWriters", "16"
 LANDINGS = "Country string, Purchase_Day date, Units bigint, landing bigint"
 
 
@@ -29,10 +30,16 @@ def _run(query) -> None:
 
 
 def clean_sales_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean raw rows as they arrive into the Year-partitioned clean table; returns that table."""
+    """Clean raw rows as they arrive into the Year-partitioned clean table; returns that table.
+
+    Each task keeps a file open for every year it meets, so it holds encoded
+    rows instead of sorting all its rows by year first. A task that meets more
+    than ``OPEN_YEARS`` years sorts the rest.
+    """
     out = out_dir or job_folder(spark, "clean_sales_stream", data_dir)
     source = table_path(data_dir, SALES_TABLE)
-    _run(s.start_clean_sales(spark, source, f"{out}/clean_sales", f"{out}/checkpoint", available_now=True))
+    with session_setting(spark, OPEN_WRITERS, OPEN_YEARS):  # read whenever a batch is written
+        _run(s.start_clean_sales(spark, source, f"{out}/clean_sales", f"{out}/checkpoint", available_now=True))
     return read_written(spark, f"{out}/clean_sales", CLEAN_SCHEMA)
 
 

@@ -69,7 +69,11 @@ def start_clean_sales(
     available_now: bool = False,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append clean rows of newly landed raw rows to the clean table, partitioned by ``Year``."""
+    """Append clean rows of newly landed raw rows to the clean table, partitioned by ``Year``.
+
+    Tasks sort their rows by year to write them, unless the session sets
+    ``spark.sql.maxConcurrentOutputFileWriters`` while the query runs.
+    """
     writer = (
         clean_sales(raw_sales_stream(spark, source))
         .writeStream.format("parquet")
