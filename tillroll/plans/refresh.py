@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 from tillroll.operators import reports as r
 from tillroll.operators.cleaning import clean_sales
 from tillroll.plans.publishing import PROFIT_VIEW, SALES_VIEW, publish
+from tillroll.plans.streams import OPEN_WRITERS, OPEN_YEARS
 from tillroll.plans.tables import age_bands, extract_lines
-from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
-from tillroll.session import job_folder
+from tillroll.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, SUPERSEDED_COLUMNS
+from tillroll.session import job_folder, session_setting
 from tillroll.sources.ingest import load_deliveries, load_ids, loaded_rows, stored_or_empty
 
 CLEAN, CLEANED = "clean_sales", "cleaned_loads"
@@ -37,9 +38,12 @@ def clean_new_loads(spark: SparkSession, out_dir: str) -> list[str]:
     done = set(_cleaned_loads(spark, out_dir))
     new = [load for load in load_ids(spark, out_dir) if load not in done]
     for load in new:
-        rows = clean_sales(loaded_rows(spark, out_dir, [load]).select(*RAW_COLUMNS)).withColumn("load_id", F.lit(load))
-        writer = rows.hint("rebalance", "Year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("Year", "load_id").parquet(f"{out_dir}/{CLEAN}")
+        # Rows move to their year before they are cleaned, without the columns that cleaning drops or adds.
+        raw = loaded_rows(spark, out_dir, [load]).select(*RAW_COLUMNS).drop(*SUPERSEDED_COLUMNS).hint("rebalance", "Year")
+        rows = clean_sales(raw).withColumn("load_id", F.lit(load))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        with session_setting(spark, OPEN_WRITERS, OPEN_YEARS):  # a task need not sort its rows by year
+            writer.partitionBy("Year", "load_id").parquet(f"{out_dir}/{CLEAN}")
         spark.createDataFrame([(load,)], T.StructType([LOAD_ID])).coalesce(1).write.mode("append").parquet(f"{out_dir}/{CLEANED}")
     return new
 

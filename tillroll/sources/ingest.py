@@ -8,8 +8,9 @@ A load writes the parsed lines once, below ``lines/load_id=.../readable=...``,
 and then enters its files in the ledger. Readers take only loads that the ledger
 names, so a load that stops half-way leaves nothing visible, and its lines are
 loaded again by the next run. Loads are numbered by the ledger, so the repeated
-load has the unfinished one's number and replaces it. One loader at a time may
-write to a folder.
+load has the unfinished one's number and replaces it. Each load also keeps the
+small table of deliveries (``deliveries``) that it chose its lines by. One loader
+at a time may write to a folder.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tillroll.sources.extract import distinct_lines, parse_lines
 
 LEDGER = "loaded_files"
 LINES = "lines"
+DELIVERIES = "deliveries"
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -72,11 +74,22 @@ def _committed(spark: SparkSession, out_dir: str) -> DataFrame:
     return stored_or_empty(spark, f"{out_dir}/{LINES}", LOADED_SCHEMA).join(loads, "load_id", "left_semi")
 
 
-def new_lines(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
-    """Lines of the deliveries that count and have not been loaded yet; of known files, data lines only."""
+def _counted_deliveries(spark: SparkSession, lines: DataFrame, out_dir: str, load_id: str) -> DataFrame:
+    """For each file among ``lines`` the delivery that counts, and whether the file is known (``_again``).
+
+    The table has one row a file and is stored first. So its size is known when
+    the lines are joined with it, and the planner broadcasts it only if it is
+    small, instead of shuffling the text of all lines to find out.
+    """
     known = loaded_files(spark, out_dir).withColumnRenamed("received_at", "_known")
     files = lines.groupBy("file_name").agg(F.min("received_at").alias("_first")).join(known, "file_name", "left")
     files = files.select("file_name", F.coalesce("_known", "_first").alias("received_at"), F.col("_known").isNotNull().alias("_again"))
+    return spark.read.schema(files.schema).parquet(_write_load(files, f"{out_dir}/{DELIVERIES}", load_id))
+
+
+def new_lines(spark: SparkSession, lines: DataFrame, out_dir: str, load_id: str) -> DataFrame:
+    """Lines of the deliveries that count and have not been loaded yet; of known files, data lines only."""
+    files = _counted_deliveries(spark, lines, out_dir, load_id)
     counted = lines.join(files, ["file_name", "received_at"]).where("not _again or line_no > 1")
     again = files.where("_again").select("file_name")
     loaded = _committed(spark, out_dir).select("file_name", "line_no").join(again, "file_name", "left_semi")
@@ -91,7 +104,7 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, out_dir: str) -> str
     one ledger and never load a line twice.
     """
     load_id = f"{_ledger(spark, out_dir).select('load_id').distinct().count():08d}"
-    fresh = distinct_lines(new_lines(spark, lines, out_dir))
+    fresh = distinct_lines(new_lines(spark, lines, out_dir, load_id))
     # Headers are stored too: they are all that some files have, and the ledger names those as well.
     written = _write_load(parse_lines(fresh, headers=True), f"{out_dir}/{LINES}", load_id, "readable")
     files = spark.read.schema(LOADED_SCHEMA).parquet(written).select("file_name", "received_at")
