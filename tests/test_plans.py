@@ -44,6 +44,8 @@ def test_only_rows_with_a_repeated_hash_are_grouped_whole(spark, small_dir):
     above, below = plan.split("ShuffledHashJoin", 1)
     assert "HashAggregate(keys=[Date#" in above and "HashAggregate(keys=[Date#" not in below
     assert "Sort" not in plan and "partial_count" in below  # copies fold before the hashes are shuffled
+    # The join reads two shuffles of its own, so that the partition of a large group can be split.
+    assert below.count("Exchange hashpartitioning(") == 3
 
 
 def test_extract_summaries_read_the_lines_once_and_shuffle_no_text(spark, small_dir):

duplicate_sale_rows: let a large group of copies be shared out over tasks

Symptom: all copies of one line passed through a single task of the join, however many there were.
Evidence: with a fifth of the lines equal, the executed plan left the join's partition whole, even with thresholds far below its size; the repeated hashes came to the join without a shuffle of their own, and adaptive execution splits only between two shuffles.
Fix: hashes are counted by year and hash, so the join shuffles the few repeated ones again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 560 s, shuffle 4.27 -> 5.00 GB, spill 3.33 -> 0.00 GB, read 0.60 -> 1.19 GB, longest task 45 -> 19 s, peak JVM execution memory of a task 885 -> 369 MB; at 6 GB of input CPU 3033 -> 2456 s, shuffle 25.30 -> 30.17 GB, spill 20.37 -> 0.00 GB, read 3.59 -> 7.17 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 1074 -> 604 MB; with hot keys, at 1 GB of input CPU 754 -> 555 s, shuffle 4.27 -> 5.00 GB, spill 3.33 -> 0.00 GB, read 0.60 -> 1.19 GB, longest task 52 -> 19 s, peak JVM execution memory of a task 885 -> 369 MB.

@@ -112,7 +112,9 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
     splits a large group's partition in the join.
     """
     row_hash = F.xxhash64(*RAW_COLUMNS)
-    hashes = raw.groupBy(row_hash.alias("__hash")).agg(F.count(F.lit(1)).alias("__rows"))
+    # Counted by year too, so that the join shuffles the repeated hashes anew: adaptive execution
+    # splits the partition of a large group only between two shuffles.
+    hashes = raw.groupBy("Year", row_hash.alias("__hash")).agg(F.count(F.lit(1)).alias("__rows"))
     repeated = hashes.where(F.col("__rows") >= 2).select("__hash")
     rows = raw.join(repeated.hint("shuffle_hash"), row_hash == F.col("__hash"), "left_semi")
     return rows.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("Copies")).where(F.col("Copies") >= 2)
